@@ -118,3 +118,12 @@ def extract_citations(spark: SparkSession, root: str) -> DataFrame:
 def resolve_citations(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return RP.resolve_citations(RP.extract_citations(RP.assemble_replies(t.reply_tokens)), t.indicator_seed)
+
+
+# Reference SQL (DuckDB) for reply assembly.
+
+ASSEMBLE_REPLIES_SQL = """
+SELECT question_id, string_agg(token, '' ORDER BY seq) AS answer, CAST(count(*) AS INTEGER) AS pieces
+FROM (SELECT DISTINCT question_id, seq, token FROM reply_tokens)
+GROUP BY question_id
+"""

@@ -84,3 +84,24 @@ def embed_chunks(spark: SparkSession, root: str, store: str | None = None, embed
     chunks = read_chunk_files(spark, chunks_prefix) if chunks_prefix else Tables(spark, root).doc_chunks
     return embed_pending(spark, E.chunk_items(chunks), table, embedder or HashingEmbedder(),
                          f"{table.base}/runs/chunks-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
+
+
+# Reference SQL (DuckDB) for the embedding inputs.
+
+INDICATOR_TEXT_SQL = """
+SELECT indicator_code,
+       'Indicator: ' || indicator_name || chr(10) || 'Code: ' || indicator_code || chr(10)
+       || 'Category: ' || CASE WHEN category IS NULL OR category = '' THEN 'N/A' ELSE category END || chr(10)
+       || 'Unit: ' || CASE WHEN unit IS NULL OR unit = '' THEN 'N/A' ELSE unit END
+       || CASE WHEN description IS NULL OR description = '' THEN '' ELSE chr(10) || 'Description: ' || description END
+       AS text
+FROM indicator_seed
+"""
+
+PENDING_EMBEDDINGS_SQL = """
+SELECT 'economic_indicator' AS ref_type, indicator_code AS ref_id FROM indicator_seed
+WHERE indicator_code NOT IN (SELECT ref_id FROM vectors WHERE ref_type = 'economic_indicator')
+UNION
+SELECT 'report_chunk', chunk_id FROM doc_chunks
+WHERE chunk_id <> '' AND chunk_id NOT IN (SELECT ref_id FROM vectors WHERE ref_type = 'report_chunk')
+"""

@@ -127,3 +127,20 @@ def ingest_chunks(spark: SparkSession, root: str, store: str | None = None, sour
         records = records.unionByName(previous.join(touched, "doc_id", "left_anti"))
     path = table.commit(records)
     return spark.read.schema(schemas.BRONZE_CHUNKS).parquet(path)
+
+
+# Reference SQL (DuckDB) for page classification.
+
+UNPACK_OBSERVATION_PAGES_SQL = """
+SELECT request_id, outcome,
+       CAST(CASE WHEN outcome = 'ok' THEN coalesce(json_array_length(body, '$[1]'), 0) ELSE 0 END AS INTEGER) AS records,
+       CASE WHEN outcome = 'ok' THEN TRY_CAST(json_extract_string(body, '$[0].pages') AS INTEGER) END AS pages
+FROM (
+  SELECT *, CASE
+    WHEN status <> 200 OR body IS NULL THEN 'http_error'
+    WHEN json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) = 2
+         AND json_type(body, '$[1]') IN ('ARRAY', 'NULL') THEN 'ok'
+    ELSE 'format_error' END AS outcome
+  FROM obs_pages
+)
+"""

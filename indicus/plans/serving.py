@@ -12,6 +12,7 @@ from indicus.operators import search as X
 from indicus.operators import serving as S
 from indicus.operators import warehouse as W
 from indicus.plans.common import build_gold
+from indicus.plans.warehouse import FACTS_SQL
 from indicus.session import work_dir
 from indicus.tables import Tables
 
@@ -134,3 +135,68 @@ def replay_api_requests(spark: SparkSession, root: str, out: str | None = None)
         .select("request_id", "route", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                 F.col("total").cast("bigint").alias("total"))
     )
+
+
+# Reference SQL (DuckDB) for the request jobs.
+
+TIMESERIES_SQL = f"""
+WITH req AS (
+  SELECT DISTINCT request_id, country_code, indicator_code, years
+  FROM (SELECT request_id, country_code, unnest(indicator_codes) AS indicator_code, years
+        FROM api_requests WHERE route = 'timeseries')
+)
+SELECT r.request_id,
+       CAST(row_number() OVER (PARTITION BY r.request_id ORDER BY f.indicator_code, f.year) AS INTEGER) AS rank,
+       f.country_code, f.indicator_code, f.year, f.value, f.source
+FROM req r JOIN ({FACTS_SQL}) f ON f.country_code = r.country_code AND f.indicator_code = r.indicator_code
+WHERE r.years IS NULL OR len(r.years) = 0 OR list_contains(r.years, CAST(f.year AS INTEGER))
+"""
+
+GET_COUNTRY_SQL = """
+SELECT r.request_id, c.country_code, c.country_name, c.region, c.income_group,
+       CASE upper(c.is_asean) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_asean,
+       CASE upper(c.is_primary) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_primary
+FROM api_requests r JOIN country_seed c ON r.country_code = c.country_code
+WHERE r.route = 'get_country'
+"""
+
+GET_INDICATOR_SQL = """
+SELECT r.request_id, i.indicator_code, i.indicator_name, i.category, i.unit, i.description
+FROM api_requests r JOIN indicator_seed i ON r.indicator_codes[1] = i.indicator_code
+WHERE r.route = 'get_indicator'
+"""
+
+LIST_COUNTRIES_SQL = """
+WITH v AS (
+  SELECT request_id, coalesce(page, 1) AS p, coalesce(page_size, 20) AS s,
+         nullif(region, '') AS rg, nullif(income_group, '') AS ig
+  FROM api_requests WHERE route = 'list_countries'
+), m AS (
+  SELECT v.request_id, v.p, v.s, c.*,
+         row_number() OVER (PARTITION BY v.request_id ORDER BY c.country_code) AS rk,
+         count(*) OVER (PARTITION BY v.request_id) AS total
+  FROM v JOIN country_seed c ON (v.rg IS NULL OR c.region = v.rg) AND (v.ig IS NULL OR c.income_group = v.ig)
+  WHERE v.p >= 1 AND v.s BETWEEN 1 AND 100
+)
+SELECT request_id, CAST(rk AS INTEGER) AS rank, country_code, country_name, region, income_group,
+       CASE upper(is_asean) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_asean,
+       CASE upper(is_primary) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_primary,
+       CAST(total AS BIGINT) AS total
+FROM m WHERE rk BETWEEN (p - 1) * s + 1 AND p * s
+"""
+
+LIST_INDICATORS_SQL = """
+WITH v AS (
+  SELECT request_id, coalesce(page, 1) AS p, coalesce(page_size, 20) AS s, nullif(category, '') AS cat
+  FROM api_requests WHERE route = 'list_indicators'
+), m AS (
+  SELECT v.request_id, v.p, v.s, i.*,
+         row_number() OVER (PARTITION BY v.request_id ORDER BY i.indicator_code) AS rk,
+         count(*) OVER (PARTITION BY v.request_id) AS total
+  FROM v JOIN indicator_seed i ON (v.cat IS NULL OR i.category = v.cat)
+  WHERE v.p >= 1 AND v.s BETWEEN 1 AND 100
+)
+SELECT request_id, CAST(rk AS INTEGER) AS rank, indicator_code, indicator_name, category, unit, description,
+       CAST(total AS BIGINT) AS total
+FROM m WHERE rk BETWEEN (p - 1) * s + 1 AND p * s
+"""

@@ -112,3 +112,78 @@ def export_gold(spark: SparkSession, root: str, url: str | None = None, db_schem
 
 def stamp(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn("table_name", F.lit(name))
+
+
+# Reference SQL (DuckDB, input tables as views under their names) stating what the jobs compute.
+
+CLEAN_OBSERVATIONS_SQL = """
+SELECT upper(trim(country_code)) AS country_code, trim(country_name) AS country_name,
+       upper(trim(indicator_code)) AS indicator_code, trim(indicator_name) AS indicator_name,
+       year, value, trim(source) AS source, ingested_at
+FROM observations
+"""
+
+DEDUPE_OBSERVATIONS_SQL = f"""
+SELECT country_code, country_name, indicator_code, indicator_name, year, value, source
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year
+                               ORDER BY ingested_at DESC, value DESC NULLS LAST,
+                                        country_name, indicator_name, source) AS rn
+  FROM ({CLEAN_OBSERVATIONS_SQL}) c
+) WHERE rn = 1
+"""
+
+DEDUPE_OBSERVATIONS_BY_SOURCE_SQL = f"""
+SELECT country_code, country_name, indicator_code, indicator_name, year, value, source
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, year, source
+                               ORDER BY ingested_at DESC, value DESC NULLS LAST,
+                                        country_name, indicator_name) AS rn
+  FROM ({CLEAN_OBSERVATIONS_SQL}) c
+) WHERE rn = 1
+"""
+
+DIM_COUNTRIES_SQL = """
+SELECT md5(country_code) AS country_key, country_code, country_name, region, income_group,
+       CASE upper(is_asean) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_asean,
+       CASE upper(is_primary) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_primary
+FROM country_seed
+"""
+
+DIM_INDICATORS_SQL = """
+SELECT md5(indicator_code) AS indicator_key, indicator_code, indicator_name, source_system, category,
+       unit, frequency, description
+FROM indicator_seed
+"""
+
+DIM_DATES_SQL = """
+SELECT md5(CAST(y AS VARCHAR)) AS date_key, CAST(y AS BIGINT) AS year, CAST((y // 10) * 10 AS BIGINT) AS decade,
+       CAST(CASE WHEN y < 2000 THEN 20 ELSE 21 END AS INTEGER) AS century
+FROM range(1950, 2031) t(y)
+"""
+
+# Settled facts with their codes, year and keys.
+FACTS_SQL = f"""
+SELECT md5(s.indicator_code) AS indicator_key, md5(s.country_code) AS country_key,
+       md5(CAST(s.year AS VARCHAR)) AS date_key, s.country_code, s.indicator_code,
+       CAST(s.year AS BIGINT) AS year, s.value, s.source
+FROM ({DEDUPE_OBSERVATIONS_SQL}) s
+JOIN country_seed c ON s.country_code = c.country_code
+JOIN indicator_seed i ON s.indicator_code = i.indicator_code
+WHERE s.year BETWEEN 1950 AND 2030
+"""
+
+LATEST_VALUES_SQL = f"""
+SELECT indicator_key, country_key, date_key, year, value, source
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY indicator_key, country_key ORDER BY year DESC, source DESC) AS rn
+  FROM ({FACTS_SQL}) f
+) WHERE rn = 1
+"""
+
+TABLE_ROW_COUNTS_SQL = f"""
+SELECT 'dim_countries' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM country_seed
+UNION ALL SELECT 'dim_indicators', CAST(count(*) AS BIGINT) FROM indicator_seed
+UNION ALL SELECT 'dim_dates', CAST(81 AS BIGINT)
+UNION ALL SELECT 'fact_economic_indicators', CAST(count(*) AS BIGINT) FROM ({FACTS_SQL}) f
+"""
