@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from indicus.functions.patterns import contains_like, like_regex
-from indicus.functions.vectors import is_zero
+from indicus.functions.vectors import cosine_similarity, is_zero, norm
 
 INDICATOR_REF = "economic_indicator"
 CHUNK_REF = "report_chunk"
@@ -356,13 +356,12 @@ def approximate_topk(queries: DataFrame, query_key: str, query_vec: str, candida
     qb = lsh_buckets(queries, query_key, query_vec, planes, probe_radius).withColumnRenamed(query_key, "_qk")
     cb = lsh_buckets(candidates, cand_key, cand_vec, planes, 0).withColumnRenamed(cand_key, "_ck")
     pairs = qb.join(cb, ["lsh_table", "bucket"]).select("_qk", "_ck").distinct()
-    qv = queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"))
-    cols = [F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv")] + ([F.col(group_col).alias("_grp")] if group_col else [])
-    cv = candidates.select(*cols)
-    from indicus.functions.vectors import cosine_similarity
+    qv = queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"), norm(query_vec).alias("_qn"))
+    cols = [F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv"), norm(cand_vec).alias("_cn")]
+    cv = candidates.select(*cols, *([F.col(group_col).alias("_grp")] if group_col else []))
     scored = pairs.join(qv, "_qk").join(cv, "_ck").select(
         "_qk", "_ck", *(["_grp"] if group_col else []),
-        cosine_similarity("_qv", "_cv").alias("similarity"),
+        cosine_similarity("_qv", "_cv", F.col("_qn"), F.col("_cn")).alias("similarity"),
     ).where(F.col("similarity").isNotNull())
     group = "_grp" if group_col else "_ck"
     if group_col:
