@@ -64,9 +64,6 @@ def country_snapshot(facts: DataFrame, indicators: DataFrame, year: int, country
     year (by indicator code), each with the previous year's value, the absolute and relative
     change, and the country's rank among all countries reporting that indicator that year.
     """
-    cond = F.col("year").isin(year, year - 1)
-    if country_codes is not None:
-        cond = cond & F.col("country_code").isin(list(country_codes))
     f = facts.where(F.col("year").isin(year, year - 1))
     cur = f.where(F.col("year") == year).select("country_code", "indicator_code", "value")
     prev = f.where(F.col("year") == year - 1).select("country_code", "indicator_code", F.col("value").alias("previous_value"))

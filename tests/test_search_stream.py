@@ -125,3 +125,31 @@ def test_embedding_runs_are_incremental_and_survive_failures(spark, sf001):
     first = embed.embed_indicators(spark, sf001, store=store, embedder=HashingEmbedder(dim=16)).count()
     second = embed.embed_indicators(spark, sf001, store=store, embedder=HashingEmbedder(dim=16)).count()
     assert first > 0 and second == 0
+
+
+def test_bm25_matches_brute_force(spark):
+    import math
+
+    from indicus.operators.fulltext import bm25
+
+    docs = spark.createDataFrame([("indicator", "A", "rice output rice"), ("indicator", "B", "Rice exports"),
+                                  ("chunk", "c1", "output of steel, Output!"), ("chunk", "c2", "")],
+                                 "kind string, ref_id string, text string")
+    queries = spark.createDataFrame([(1, "RICE output"), (2, "nothing")], "request_id long, q string")
+    got = {(r["ref_id"]): r["score"] for r in bm25(queries, docs).collect() if r["request_id"] == 1}
+    toks = {"A": ["rice", "output", "rice"], "B": ["rice", "exports"], "c1": ["output", "of", "steel", "output"]}
+    n, avgdl = 3, (3 + 2 + 4) / 3
+    dfreq = {"rice": 2, "output": 2}
+
+    def score(doc):
+        s = 0.0
+        for t in ("rice", "output"):
+            tf = toks[doc].count(t)
+            if tf:
+                idf = math.log(1 + (n - dfreq[t] + 0.5) / (dfreq[t] + 0.5))
+                s += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(toks[doc]) / avgdl))
+        return s
+
+    assert set(got) == {"A", "B", "c1"}
+    for doc, s in got.items():
+        assert abs(s - score(doc)) < 1e-9
