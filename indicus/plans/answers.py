@@ -120,7 +120,7 @@ def resolve_citations(spark: SparkSession, root: str) -> DataFrame:
     return RP.resolve_citations(RP.extract_citations(RP.assemble_replies(t.reply_tokens)), t.indicator_seed)
 
 
-# Reference SQL (DuckDB) for reply assembly.
+# The result stated in SQL (DuckDB) for reply assembly.
 
 ASSEMBLE_REPLIES_SQL = """
 SELECT question_id, string_agg(token, '' ORDER BY seq) AS answer, CAST(count(*) AS INTEGER) AS pieces

@@ -86,7 +86,7 @@ def embed_chunks(spark: SparkSession, root: str, store: str | None = None, embed
                          f"{table.base}/runs/chunks-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
 
 
-# Reference SQL (DuckDB) for the embedding inputs.
+# The result stated in SQL (DuckDB) for the embedding inputs.
 
 INDICATOR_TEXT_SQL = """
 SELECT indicator_code,

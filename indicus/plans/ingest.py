@@ -129,7 +129,7 @@ def ingest_chunks(spark: SparkSession, root: str, store: str | None = None, sour
     return spark.read.schema(schemas.BRONZE_CHUNKS).parquet(path)
 
 
-# Reference SQL (DuckDB) for page classification.
+# The result stated in SQL (DuckDB) for page classification.
 
 UNPACK_OBSERVATION_PAGES_SQL = """
 SELECT request_id, outcome,

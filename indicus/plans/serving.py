@@ -137,7 +137,7 @@ def replay_api_requests(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
-# Reference SQL (DuckDB) for the request jobs.
+# The result stated in SQL (DuckDB) for the request jobs.
 
 TIMESERIES_SQL = f"""
 WITH req AS (

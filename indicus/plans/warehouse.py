@@ -114,7 +114,7 @@ def stamp(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn("table_name", F.lit(name))
 
 
-# Reference SQL (DuckDB, input tables as views under their names) stating what the jobs compute.
+# The result stated in SQL (DuckDB, input tables as views under their names) stating what the jobs compute.
 
 CLEAN_OBSERVATIONS_SQL = """
 SELECT upper(trim(country_code)) AS country_code, trim(country_name) AS country_name,

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what that SQL returns (DuckDB, sf0.01 and odd rows)."""
+"""Each job stated in SQL returns exactly what that SQL returns (DuckDB, sf0.01 and odd rows)."""
 
 import os
 
@@ -31,7 +31,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
     assert_same(job(spark, root), duck(root, sql))
