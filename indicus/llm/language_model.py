@@ -1,9 +1,9 @@
 """Score texts with a log-bilinear language model, trained by noise-contrastive estimation.
 
-The model predicts the class of the next token from the two tokens before it; a token's share of its
-class comes from smoothed counts. Frequent words are classes of their own, others are classed by their
-ending, which tells languages and forms apart. Each context adds up two vectors, whose product with the
-vector of a class, plus a bias, is the class's score. As there are few contexts and classes, one matrix
+The model predicts the class of the next token from two things: the last very frequent word before it,
+which tells the language, and the ending of the previous word. A token's share of its class comes from
+smoothed counts. Frequent words are classes of their own, others are classed by their ending. Each
+context adds up two vectors, whose product with the vector of a class, plus a bias, is the class's score. As there are few contexts and classes, one matrix
 product gives all normalised log-probabilities, and a text is scored by looking its tokens up.
 
 Counts of words and of (context, class) cover all training texts. They are what the model is trained on,
@@ -28,7 +28,8 @@ from indicus.session import work_dir
 END = b""
 #: Frequent words sent to every task; the others are joined.
 FREQUENT = 100_000
-#: Classes: the end, the most frequent words, then endings. Contexts: the end, then endings.
+#: Classes: the end, the most frequent words, then endings. A context has one of CONTEXTS frequent words
+#: and one of as many endings; 0 is the start of the text.
 OWN, CLASSES, CONTEXTS = 128, 256, 64
 SIZE, NOISE, STEPS, RATE = 24, 10, 300, 0.05
 
@@ -63,8 +64,9 @@ class Words:
             classes[at] = np.fromiter(map(ending_of, rare), np.int64, len(rare))
             contexts[at] = np.fromiter(map(context_of, rare), np.int64, len(rare))
         classes[-1] = contexts[-1] = 0
-        before = np.concatenate([[0, 0], contexts[:-1]])
-        return numbers, classes, before[:-1] * CONTEXTS + before[1:], rare
+        last = np.maximum.accumulate(np.where((classes > 0) & (classes < CONTEXTS), np.arange(len(classes)), -1))
+        frequent = np.where(last < 0, 0, classes[last])
+        return numbers, classes, np.append(0, frequent[:-1]) * CONTEXTS + np.append(0, contexts[:-1]), rare
 
 
 def frequent_words(rows: list[tuple[bytes, int]]) -> Words:
@@ -79,9 +81,9 @@ def frequent_words(rows: list[tuple[bytes, int]]) -> Words:
 
 
 def train(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Normalised log10-probabilities of each class after each pair of contexts.
+    """Normalised log10-probabilities of each class in each context.
 
-    ``counts`` (contexts, contexts, classes) say how often each was seen. Noise comes from the classes'
+    ``counts`` (frequent word, ending, class) say how often each was seen. Noise comes from the classes'
     overall shares; with this few classes its expectation is used in place of random draws.
     """
     rng = np.random.default_rng(seed)
