@@ -31,13 +31,13 @@ def strip_ascii(col: Column | str) -> Column:
 
 def strip_unicode(col: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace, as Python's ``str.strip``."""
-    return F.regexp_replace(_c(col), rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
+    return F.regexp_replace(_c(col), rf"\A{UNICODE_SPACE}++|(?<!{UNICODE_SPACE}){UNICODE_SPACE}++\z", "")
 
 
 def is_blank(col: Column | str) -> Column:
     """True when the text is null or holds only Unicode whitespace."""
     c = _c(col)
-    return c.isNull() | (F.length(strip_unicode(c)) == 0)
+    return c.isNull() | F.regexp_like(c, F.lit(rf"\A{UNICODE_SPACE}*+\z"))
 
 
 def normalize_query(col: Column | str) -> Column:

@@ -44,7 +44,7 @@ class ExtractiveAnswerer:
 
     name = "extractive-answerer"
 
-    def generate(self, prompt: str) -> str:
+    def generate(self, prompt: str, instructions: str = "") -> str:
         codes = re.findall(r"^- \*\*(.+?)\*\* \((.*?)\):", prompt, flags=re.M)
         rows = re.findall(r"^\| ([^|]+) \| ([^|]+) \| ([^|]+) \| ([^|]+) \|", prompt, flags=re.M)
         data = [r for r in rows if r[0].strip() not in ("country_code", "---")]

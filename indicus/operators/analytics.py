@@ -56,12 +56,10 @@ def compare_countries(facts: DataFrame, countries: DataFrame, indicator_code: st
     )
 
 
-def country_snapshot(facts: DataFrame, indicators: DataFrame, year: int, country_codes: list[str] | None = None,
-                     top_per_category: int = 5) -> DataFrame:
+def country_snapshot(facts: DataFrame, indicators: DataFrame, year: int, country_codes: list[str] | None = None) -> DataFrame:
     """Key indicators of each country for one year, with change from the year before.
 
-    Per country and category, the ``top_per_category`` indicators with a non-null value that
-    year (by indicator code), each with the previous year's value, the absolute and relative
+    Every indicator with a non-null value that year, with its category and the previous year's value, the absolute and relative
     change, and the country's rank among all countries reporting that indicator that year.
     """
     f = facts.where(F.col("year").isin(year, year - 1))
@@ -77,10 +75,8 @@ def country_snapshot(facts: DataFrame, indicators: DataFrame, year: int, country
         reporting.join(prev, ["country_code", "indicator_code"], "left")
         .join(indicators.select("indicator_code", "indicator_name", "category", "unit"), "indicator_code")
     )
-    pick_w = Window.partitionBy("country_code", "category").orderBy("indicator_code")
     return (
-        snap.withColumn("_pick", F.row_number().over(pick_w)).where(F.col("_pick") <= top_per_category)
-        .select(
+        snap.select(
             "country_code", F.lit(year).cast("bigint").alias("year"), "category", "indicator_code", "indicator_name",
             "unit", "value", "previous_value",
             (F.col("value") - F.col("previous_value")).alias("change"),

@@ -102,6 +102,20 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+class QualityCheckFailed(RuntimeError):
+    """Warehouse checks failed; gold tables must not be exported."""
+
+
+def gate(report: DataFrame, path: str, raise_on_failure: bool = True) -> DataFrame:
+    """Write the report to ``path``, then raise if a check failed; returns the stored report."""
+    report.write.mode("overwrite").parquet(path)
+    report = report.sparkSession.read.parquet(path)
+    failed = report.where(~F.col("passed")).count()
+    if failed and raise_on_failure:
+        raise QualityCheckFailed(f"{failed} warehouse checks failed; see {path}")
+    return report
+
+
 def future_year_check(facts: DataFrame, as_of_year: int) -> DataFrame:
     """Facts dated after the run's year, counted per country."""
     return (
@@ -115,7 +129,8 @@ def value_range_check(silver: DataFrame, indicators: DataFrame, k: float = 6.0)
 
     Two rules. A percentage indicator (unit starting with ``%``) must lie in [-100, 1000];
     every value must lie within ``k`` robust deviations (median absolute deviation, scaled to
-    a normal sigma) of the median of its indicator. Medians are approximate per indicator,
+    a normal sigma) of the median of its indicator. Where over half of the values are equal, that
+    deviation is zero and the mean absolute deviation takes its place. Medians are approximate per indicator,
     computed by one aggregation keyed by the indicator.
     """
     vals = silver.where(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -123,11 +138,12 @@ def value_range_check(silver: DataFrame, indicators: DataFrame, k: float = 6.0)
     dev = (
         vals.join(med, "indicator_code")
         .groupBy("indicator_code", "median")
-        .agg(F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 1000).alias("mad"))
+        .agg(F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 1000).alias("mad"),
+             F.avg(F.abs(F.col("value") - F.col("median"))).alias("mean_deviation"))
     )
     units = indicators.select("indicator_code", "unit")
     scored = vals.join(dev, "indicator_code").join(units, "indicator_code", "left")
-    sigma = F.col("mad") * 1.4826
+    sigma = F.when(F.col("mad") > 0, F.col("mad") * 1.4826).otherwise(F.col("mean_deviation") * 1.2533)
     robust_z = F.try_divide(F.abs(F.col("value") - F.col("median")), sigma)
     pct = F.coalesce(F.startswith(F.col("unit"), F.lit("%")), F.lit(False))
     reason = (

@@ -1,17 +1,11 @@
 """Indicator and document search: substring, exact and approximate vector similarity, merge.
 
-Exact vector search scores every (query, candidate) pair, so its plan is built around
-where the pairs are scored rather than around a join:
-
-* The query block is broadcast behind a row-count check (``max_broadcast_queries``). Larger
-  query tables are split into blocks that each pass the check, one broadcast per block.
-* Candidates stay partitioned where they are. Each task scores its candidates against the
-  whole query block with one matrix product per Arrow batch and keeps only a running
-  top-k per query, so the only shuffle carries at most ``k`` rows per query per task.
-* A final window per query picks the global top-k from those partial lists.
-
-Approximate search replaces "every candidate" with the candidates sharing a random
-hyperplane bucket with the query (probed within a Hamming radius), joined on the bucket.
+Vector search scores every (query, candidate) pair, so both sides are cut into blocks of bounded
+size and each pair of blocks is one group: a matrix product and a top-k per query. Only those
+partial lists are shuffled again, for a final window per query. No vector passes through the driver.
+
+Approximate search runs the same way over compact codes of the candidates, four bits per dimension
+instead of 32, and scores only each query's shortlist exactly.
 """
 
 from __future__ import annotations
@@ -21,9 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from indicus.functions.patterns import contains_like, like_regex
 from indicus.functions.vectors import cosine_similarity, is_zero, norm
@@ -33,7 +27,8 @@ CHUNK_REF = "report_chunk"
 LEXICAL_CAP = 50
 SEMANTIC_CAP = 10
 MAX_QUERY_CHARS = 500
-MAX_BROADCAST_QUERIES = 20_000
+QUERY_ROWS, CANDIDATE_ROWS = 2_000, 10_000  # of a block
+SHORTLIST = 2  # times k
 QUERY_BLOCK = 512
 
 
@@ -110,6 +105,32 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
         return m / n[:, None]
 
 
+def compact_codes(vec: str):
+    """Four bits per dimension: each value relative to the vector's largest, in steps of a seventh."""
+
+    @F.pandas_udf("binary")
+    def encode(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype=object)
+        m = np.stack(vectors.to_numpy()).astype(np.float64)
+        top = np.abs(m).max(axis=1, keepdims=True)
+        steps = (np.rint(7 * m / np.where(top > 0, top, 1)) + 8).astype(np.uint8)
+        if steps.shape[1] % 2:
+            steps = np.pad(steps, ((0, 0), (0, 1)), constant_values=8)
+        return pd.Series([row.tobytes() for row in steps[:, ::2] << 4 | steps[:, 1::2]])
+
+    return encode(vec)
+
+
+def _matrix(column: pd.Series) -> np.ndarray:
+    """Vectors or their compact codes as rows."""
+    values = column.to_numpy()
+    if isinstance(values[0], (bytes, bytearray)):
+        codes = np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1)
+        return np.stack([codes >> 4, codes & 15], axis=2).reshape(len(values), -1).astype(np.float64) - 8
+    return np.stack(values).astype(np.float64)
+
+
 def _merge_topk(frame: pd.DataFrame, k: int, group_key: bool) -> pd.DataFrame:
     """Keep, per query, the k best rows by (score desc, tie key asc); one row per group key."""
     frame = frame.sort_values(["q", "score", "tie", "cand"], ascending=[True, False, True, True], kind="mergesort")
@@ -132,7 +153,7 @@ def _score_partition(batches: Iterator[pd.DataFrame], qids: np.ndarray, qmat: np
             continue
         order = [group_col, cand_key] if group_col else [cand_key]
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        cmat = _unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64))
+        cmat = _unit_rows(_matrix(pdf["embedding"]))
         keys = pdf[cand_key].to_numpy()
         if group_col:
             groups_all = pdf[group_col].to_numpy()
@@ -152,13 +173,9 @@ def _score_partition(batches: Iterator[pd.DataFrame], qids: np.ndarray, qmat: np
                 scores, ties, cands = gmax, groups, None
             else:
                 scores, ties, cands = sims, keys, keys
-            take = min(scores.shape[1], 2 * k)
-            if take < scores.shape[1]:
-                idx = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-            else:
-                idx = np.tile(np.arange(scores.shape[1]), (len(qs), 1))
-            rows = np.repeat(np.arange(len(qs)), idx.shape[1])
-            cols = idx.ravel()
+            # all candidates that reach the k-th best score stay until ties are ordered by key
+            last = max(scores.shape[1] - k, 0)
+            rows, cols = np.nonzero(scores >= np.partition(scores, last, axis=1)[:, last, None])
             frame = pd.DataFrame({
                 "q": qs[rows],
                 "score": scores[rows, cols],
@@ -178,15 +195,20 @@ def _score_partition(batches: Iterator[pd.DataFrame], qids: np.ndarray, qmat: np
         })
 
 
-def exact_topk(spark: SparkSession, queries: DataFrame, query_key: str, query_vec: str,
-               candidates: DataFrame, cand_key: str, cand_vec: str, k: int,
-               group_col: str | None = None, exclude_self: bool = False,
-               max_broadcast_queries: int = MAX_BROADCAST_QUERIES) -> DataFrame:
+def _blocks(df: DataFrame, key: str, rows: int) -> tuple[Column, int]:
+    """A block number for each row by its key, and the number of blocks of about ``rows`` rows."""
+    n = math.ceil(df.count() / rows) or 1
+    return F.pmod(F.xxhash64(key), F.lit(n)).cast("int"), n
+
+
+def exact_topk(queries: DataFrame, query_key: str, query_vec: str, candidates: DataFrame, cand_key: str, cand_vec: str,
+               k: int, group_col: str | None = None, exclude_self: bool = False, query_rows: int = QUERY_ROWS,
+               candidate_rows: int = CANDIDATE_ROWS) -> DataFrame:
     """Per query, the k candidates (or groups) with the highest cosine similarity.
 
     Ties go to the smaller candidate key (group key when grouping). Returns
     ``query_key, rank, group_key, cand_key, similarity`` with keys named as the inputs.
-    Zero-length query vectors score nothing.
+    Zero-length query vectors score nothing. Candidates may be given as compact codes.
     """
     key_type = queries.schema[query_key].dataType
     cand_type = candidates.schema[cand_key].dataType
@@ -195,44 +217,35 @@ def exact_topk(spark: SparkSession, queries: DataFrame, query_key: str, query_ve
         StructField("query_key", key_type), StructField("group_key", group_type),
         StructField("cand_key", cand_type), StructField("similarity", DoubleType()),
     ])
-    qsel = queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv")).where(F.col("_qv").isNotNull())
-    n = qsel.count()
-    cand_cols = [cand_key, cand_vec] + ([group_col] if group_col else [])
-    cands = candidates.select(*cand_cols).withColumnRenamed(cand_vec, "embedding")
-    blocks = max(1, math.ceil(n / max_broadcast_queries))
-    parts = []
-    for b in range(blocks):
-        block = qsel if blocks == 1 else qsel.where(F.pmod(F.xxhash64("_qk"), F.lit(blocks)) == b)
-        pdf = block.toPandas()
-        if pdf.empty:
-            continue
-        qmat = _unit_rows(np.stack(pdf["_qv"].to_numpy()).astype(np.float64))
-        keep = np.isfinite(qmat).all(axis=1)
-        qids, qmat = pdf["_qk"].to_numpy()[keep], qmat[keep]
-        bc = spark.sparkContext.broadcast((qids, qmat))
-
-        def run(batches, bc=bc):
-            ids, mat = bc.value
-            yield from _score_partition(batches, ids, mat, k, cand_key, group_col, exclude_self)
-
-        parts.append(cands.mapInPandas(run, out_schema))
-    if not parts:
-        return spark.createDataFrame([], out_schema).withColumn("rank", F.lit(1))
-    partial = parts[0]
-    for p in parts[1:]:
-        partial = partial.unionByName(p)
-    if group_col:
-        gw = Window.partitionBy("query_key", "group_key").orderBy(F.col("similarity").desc(), F.col("cand_key"))
-        partial = partial.withColumn("_g", F.row_number().over(gw)).where("_g = 1").drop("_g")
+    asked = queries.where(F.col(query_vec).isNotNull()).select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"))
+    offered = candidates.select(cand_key, F.col(cand_vec).alias("embedding"), *([group_col] if group_col else []))
+    q_block, n_q = _blocks(asked, "_qk", query_rows)
+    c_block, n_c = _blocks(offered, group_col or cand_key, candidate_rows)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = asked.withColumn("_qb", q_block).withColumn("_cb", every(n_c))
+    offered = offered.withColumn("_cb", c_block).withColumn("_qb", every(n_q))
+
+    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        none = pd.DataFrame({f.name: [] for f in out_schema})
+        if left.empty or right.empty:
+            return none
+        mat = _unit_rows(_matrix(left["_qv"]))
+        keep = np.isfinite(mat).all(axis=1)
+        if mat.shape[1] % 2 and isinstance(right["embedding"].iloc[0], (bytes, bytearray)):
+            mat = np.pad(mat, ((0, 0), (0, 1)))
+        return next(_score_partition(iter([right]), left["_qk"].to_numpy()[keep], mat[keep], k, cand_key, group_col,
+                                     exclude_self), none)
+
+    partial = asked.groupBy("_qb", "_cb").cogroup(offered.groupBy("_qb", "_cb")).applyInPandas(score, out_schema)
     w = Window.partitionBy("query_key").orderBy(F.col("similarity").desc(), F.col("group_key"))
     return partial.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def semantic_search(spark: SparkSession, requests: DataFrame, vectors: DataFrame, indicators: DataFrame,
+def semantic_search(requests: DataFrame, vectors: DataFrame, indicators: DataFrame,
                     k: int = SEMANTIC_CAP) -> DataFrame:
     """Per request with a query vector, the k most similar catalogue indicators."""
     cands = indicator_candidates(vectors, indicators)
-    top = exact_topk(spark, vector_requests(requests), "request_id", "q_vector",
+    top = exact_topk(vector_requests(requests), "request_id", "q_vector",
                      cands, "indicator_code", "embedding", k)
     return top.join(indicators.select("indicator_code", "indicator_name", "category"),
                     top["cand_key"] == indicators["indicator_code"]).select(
@@ -240,158 +253,76 @@ def semantic_search(spark: SparkSession, requests: DataFrame, vectors: DataFrame
     )
 
 
-def document_search(spark: SparkSession, requests: DataFrame, vectors: DataFrame, chunks: DataFrame,
+def document_search(requests: DataFrame, vectors: DataFrame, chunks: DataFrame,
                     k: int = SEMANTIC_CAP) -> DataFrame:
     """Per request, the k documents whose best chunk is most similar to the query vector."""
     cands = chunk_candidates(vectors, chunks)
-    top = exact_topk(spark, vector_requests(requests), "request_id", "q_vector",
+    top = exact_topk(vector_requests(requests), "request_id", "q_vector",
                      cands, "chunk_id", "embedding", k, group_col="doc_id")
     return top.select(F.col("query_key").alias("request_id"), "rank", F.col("group_key").alias("doc_id"),
                       F.col("cand_key").alias("chunk_id"), "similarity")
 
 
-def similar_indicators(spark: SparkSession, vectors: DataFrame, indicators: DataFrame, k: int = 10) -> DataFrame:
+def similar_indicators(vectors: DataFrame, indicators: DataFrame, k: int = 10) -> DataFrame:
     """For each stored indicator, the k most similar other catalogue indicators."""
     items = indicator_candidates(vectors, indicators).select("indicator_code", "embedding")
-    top = exact_topk(spark, items, "indicator_code", "embedding", items, "indicator_code", "embedding", k,
+    top = exact_topk(items, "indicator_code", "embedding", items, "indicator_code", "embedding", k,
                      exclude_self=True)
     return top.select(F.col("query_key").alias("indicator_code"), "rank",
                       F.col("cand_key").alias("similar_code"), "similarity")
 
 
 def document_vectors(vectors: DataFrame, chunks: DataFrame) -> DataFrame:
-    """One vector per document: the mean of its unit-length chunk vectors.
-
-    Chunk vectors are shuffled once by document, then each task averages the documents it
-    holds with numpy; no document's chunks are split across tasks.
-    """
-    cands = chunk_candidates(vectors, chunks).repartition("doc_id")
-    schema = StructType([StructField("doc_id", StringType()), StructField("embedding", cands.schema["embedding"].dataType),
-                         StructField("chunks", IntegerType())])
-
-    def centroids(batches):
-        sums, counts = {}, {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = _unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64))
-            for doc, vec in zip(pdf["doc_id"].to_numpy(), mat):
-                if doc in sums:
-                    sums[doc] += vec
-                    counts[doc] += 1
-                else:
-                    sums[doc] = vec.copy()
-                    counts[doc] = 1
-        if sums:
-            docs = list(sums)
-            yield pd.DataFrame({
-                "doc_id": docs,
-                "embedding": [(sums[d] / counts[d]).astype(np.float32) for d in docs],
-                "chunks": [counts[d] for d in docs],
-            })
-
-    return cands.select("doc_id", "embedding").mapInPandas(centroids, schema)
+    """One vector per document: the mean direction of its chunk vectors, without zero vectors."""
+    cands = chunk_candidates(vectors, chunks).select("doc_id", F.posexplode("embedding").alias("i", "x"), norm("embedding").alias("n"))
+    means = cands.where("n > 0").groupBy("doc_id", "i").agg(F.avg(F.col("x") / F.col("n")).alias("x"))
+    return means.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v")).select(
+        "doc_id", F.col("v.x").cast("array<float>").alias("embedding"))
 
 
-def similar_documents(spark: SparkSession, vectors: DataFrame, chunks: DataFrame, k: int = 10) -> DataFrame:
-    """For each document, the k most similar other documents by mean chunk vector."""
+def similar_documents(vectors: DataFrame, chunks: DataFrame, k: int = 10) -> DataFrame:
+    """For each document, the k most similar other documents by mean chunk vector, from shortlists."""
     docs = document_vectors(vectors, chunks)
-    top = exact_topk(spark, docs, "doc_id", "embedding", docs, "doc_id", "embedding", k, exclude_self=True)
+    top = approximate_topk(docs, "doc_id", "embedding", docs, "doc_id", "embedding", k, exclude_self=True)
     return top.select(F.col("query_key").alias("doc_id"), "rank", F.col("cand_key").alias("similar_doc_id"),
                       "similarity")
 
 
 # ---------------------------------------------------------------------------------------------
-# Approximate search: random-hyperplane buckets with multi-probe
+# Approximate search: a shortlist by compact codes, scored exactly
 # ---------------------------------------------------------------------------------------------
 
-def hyperplanes(dim: int, bits: int, tables: int, seed: int) -> np.ndarray:
-    """Seeded Gaussian hyperplanes, shape (tables, bits, dim)."""
-    return np.random.default_rng(seed).standard_normal((tables, bits, dim))
-
-
-def _probe_offsets(bits: int, radius: int) -> np.ndarray:
-    """Every bit mask of Hamming weight at most ``radius``."""
-    masks = np.arange(2 ** bits)
-    weights = np.array([bin(m).count("1") for m in masks])
-    return masks[weights <= radius]
-
-
-def lsh_buckets(df: DataFrame, key: str, vec: str, planes: np.ndarray, probe_radius: int = 0) -> DataFrame:
-    """(key, table, bucket) rows; with a probe radius, every bucket within that Hamming distance.
-
-    Signatures depend only on the vector and the seeded planes, never on partitioning.
-    """
-    tables, bits, _ = planes.shape
-    offsets = _probe_offsets(bits, probe_radius)
-    key_type = df.schema[key].dataType
-    schema = StructType([StructField(key, key_type), StructField("lsh_table", IntegerType()),
-                         StructField("bucket", LongType())])
-    weights = (1 << np.arange(bits)).astype(np.int64)
-
-    def sign(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.stack(pdf[vec].to_numpy()).astype(np.float64)
-            keys = pdf[key].to_numpy()
-            for t in range(tables):
-                sig = ((mat @ planes[t].T) > 0).astype(np.int64) @ weights
-                probes = (sig[:, None] ^ offsets[None, :]).ravel()
-                yield pd.DataFrame({key: np.repeat(keys, len(offsets)), "lsh_table": t, "bucket": probes})
-
-    return df.select(key, vec).mapInPandas(sign, schema)
-
-
 def approximate_topk(queries: DataFrame, query_key: str, query_vec: str, candidates: DataFrame, cand_key: str,
-                     cand_vec: str, k: int, dim: int, bits: int = 8, tables: int = 1, probe_radius: int = 6,
-                     seed: int = 17, group_col: str | None = None) -> DataFrame:
-    """Top-k by exact similarity among the candidates sharing a probed bucket with the query.
-
-    The candidate side is bucketed once; queries probe every bucket within ``probe_radius``
-    bits of their signature. The bucket equi join is the only pairing step, so unprobed
-    candidates are never scored.
-    """
-    planes = hyperplanes(dim, bits, tables, seed)
-    qb = lsh_buckets(queries, query_key, query_vec, planes, probe_radius).withColumnRenamed(query_key, "_qk")
-    cb = lsh_buckets(candidates, cand_key, cand_vec, planes, 0).withColumnRenamed(cand_key, "_ck")
-    pairs = qb.join(cb, ["lsh_table", "bucket"]).select("_qk", "_ck").distinct()
-    qv = queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"), norm(query_vec).alias("_qn"))
-    cols = [F.col(cand_key).alias("_ck"), F.col(cand_vec).alias("_cv"), norm(cand_vec).alias("_cn")]
-    cv = candidates.select(*cols, *([F.col(group_col).alias("_grp")] if group_col else []))
-    scored = pairs.join(qv, "_qk").join(cv, "_ck").select(
-        "_qk", "_ck", *(["_grp"] if group_col else []),
-        cosine_similarity("_qv", "_cv", F.col("_qn"), F.col("_cn")).alias("similarity"),
-    ).where(F.col("similarity").isNotNull())
-    group = "_grp" if group_col else "_ck"
-    if group_col:
-        gw = Window.partitionBy("_qk", "_grp").orderBy(F.col("similarity").desc(), F.col("_ck"))
-        scored = scored.withColumn("_g", F.row_number().over(gw)).where("_g = 1").drop("_g")
-    w = Window.partitionBy("_qk").orderBy(F.col("similarity").desc(), F.col(group))
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
-        F.col("_qk").alias("query_key"), "rank", F.col(group).alias("group_key"), F.col("_ck").alias("cand_key"),
-        "similarity",
-    )
+                     cand_vec: str, k: int, group_col: str | None = None, exclude_self: bool = False,
+                     shortlist: int = SHORTLIST) -> DataFrame:
+    """Top-k by exact similarity among each query's ``shortlist * k`` best candidates by compact code."""
+    codes = candidates.withColumn("_code", compact_codes(cand_vec))
+    short = exact_topk(queries, query_key, query_vec, codes, cand_key, "_code", shortlist * k, group_col, exclude_self)
+    qv = queries.select(F.col(query_key).alias("query_key"), F.col(query_vec).alias("_qv"))
+    cv = candidates.select(F.col(cand_key).alias("cand_key"), F.col(cand_vec).alias("_cv"))
+    scored = short.drop("similarity", "rank").join(qv, "query_key").join(cv, "cand_key").withColumn(
+        "similarity", cosine_similarity("_qv", "_cv")).drop("_qv", "_cv")
+    w = Window.partitionBy("query_key").orderBy(F.col("similarity").desc(), F.col("group_key"))
+    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def approximate_semantic_search(requests: DataFrame, vectors: DataFrame, indicators: DataFrame, dim: int,
-                                k: int = SEMANTIC_CAP, **lsh) -> DataFrame:
-    """Near-top similar indicators per query vector, scoring only bucket-sharing candidates."""
+def approximate_semantic_search(requests: DataFrame, vectors: DataFrame, indicators: DataFrame,
+                                k: int = SEMANTIC_CAP) -> DataFrame:
+    """Near-top similar indicators per query vector, scoring only shortlists exactly."""
     cands = indicator_candidates(vectors, indicators)
-    top = approximate_topk(vector_requests(requests), "request_id", "q_vector", cands, "indicator_code", "embedding",
-                           k, dim, **lsh)
+    top = approximate_topk(vector_requests(requests), "request_id", "q_vector", cands, "indicator_code", "embedding", k)
     cat = indicators.select("indicator_code", "indicator_name", "category")
     return top.join(cat, top["cand_key"] == cat["indicator_code"]).select(
         F.col("query_key").alias("request_id"), "rank", "indicator_code", "indicator_name", "category", "similarity"
     )
 
 
-def approximate_document_search(requests: DataFrame, vectors: DataFrame, chunks: DataFrame, dim: int,
-                                k: int = SEMANTIC_CAP, **lsh) -> DataFrame:
-    """Near-best documents per query vector, scoring only bucket-sharing chunks."""
+def approximate_document_search(requests: DataFrame, vectors: DataFrame, chunks: DataFrame,
+                                k: int = SEMANTIC_CAP) -> DataFrame:
+    """Near-best documents per query vector, scoring only shortlists exactly."""
     cands = chunk_candidates(vectors, chunks)
-    top = approximate_topk(vector_requests(requests), "request_id", "q_vector", cands, "chunk_id", "embedding",
-                           k, dim, group_col="doc_id", **lsh)
+    top = approximate_topk(vector_requests(requests), "request_id", "q_vector", cands, "chunk_id", "embedding", k,
+                           group_col="doc_id")
     return top.select(F.col("query_key").alias("request_id"), "rank", F.col("group_key").alias("doc_id"),
                       F.col("cand_key").alias("chunk_id"), "similarity")
 
@@ -418,12 +349,12 @@ def merge_search_results(semantic: DataFrame, lexical: DataFrame, limits: DataFr
     )
 
 
-def hybrid_search(spark: SparkSession, requests: DataFrame, vectors: DataFrame, indicators: DataFrame,
+def hybrid_search(requests: DataFrame, vectors: DataFrame, indicators: DataFrame,
                   semantic_cap: int = SEMANTIC_CAP) -> DataFrame:
     """Semantic hits first (at most min(limit, cap)), then lexical hits, up to the request's limit."""
     valid = search_requests(requests).where(F.col("search_limit").between(1, LEXICAL_CAP))
     limits = valid.select("request_id", F.col("search_limit").alias("_limit"))
-    sem = semantic_search(spark, valid, vectors, indicators, semantic_cap).join(limits, "request_id").where(
+    sem = semantic_search(valid, vectors, indicators, semantic_cap).join(limits, "request_id").where(
         F.col("rank") <= F.least(F.col("_limit"), F.lit(semantic_cap))
     ).drop("_limit")
     lex = lexical_matches(valid, indicators)

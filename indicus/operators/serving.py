@@ -29,7 +29,7 @@ def get_country(requests: DataFrame, countries: DataFrame) -> DataFrame:
 def get_indicator(requests: DataFrame, indicators: DataFrame) -> DataFrame:
     """Exact lookup of the first requested indicator code."""
     req = requests_for(requests, "get_indicator").select(
-        "request_id", F.element_at("indicator_codes", 1).alias("indicator_code")
+        "request_id", F.get("indicator_codes", F.lit(0)).alias("indicator_code")
     )
     return req.join(indicators, "indicator_code", "inner").select(
         "request_id", "indicator_code", "indicator_name", "category", "unit", "description"

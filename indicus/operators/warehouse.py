@@ -46,21 +46,6 @@ def settle_order(extra_ties: tuple[str, ...] = ("country_name", "indicator_name"
     return [F.col("ingested_at").desc(), F.col("value").desc_nulls_last()] + [F.col(c).asc() for c in extra_ties]
 
 
-def settle_rank_struct(extra_ties: tuple[str, ...] = ("country_name", "indicator_name", "source")) -> Column:
-    """A struct whose minimum is the row ``settle_order`` ranks first.
-
-    Used where windows are unavailable (streaming aggregation). NaN counts as the greatest
-    value, as in Spark's ordering, and nulls come last.
-    """
-    value_class = F.when(F.col("value").isNull(), 2).when(F.isnan("value"), 0).otherwise(1)
-    return F.struct(
-        (-F.unix_micros("ingested_at")).alias("neg_ingested"),
-        value_class.alias("value_class"),
-        (-F.col("value")).alias("neg_value"),
-        *[F.col(c).alias(c) for c in extra_ties],
-    )
-
-
 def settle(cleaned: DataFrame, key: tuple[str, ...] = SETTLE_KEY,
            ties: tuple[str, ...] = ("country_name", "indicator_name", "source"), keep_ingested: bool = False) -> DataFrame:
     """Keep one row per key: the latest ingested, ties broken by ``settle_order``."""
@@ -141,15 +126,6 @@ def build_fact(silver: DataFrame, countries: DataFrame, indicators: DataFrame, d
     )
 
 
-def facts_with_codes(fact: DataFrame, countries: DataFrame, indicators: DataFrame, dates: DataFrame) -> DataFrame:
-    """The fact read back with the codes and year of its dimensions."""
-    return (
-        fact.join(countries.select("country_key", "country_code"), "country_key")
-        .join(indicators.select("indicator_key", "indicator_code"), "indicator_key")
-        .join(dates.select("date_key", "year"), "date_key")
-    )
-
-
 def latest_values(facts: DataFrame) -> DataFrame:
     """One fact per (indicator, country): the greatest year, ties by greatest source. Nulls kept."""
     w = Window.partitionBy("indicator_key", "country_key").orderBy(F.col("year").desc(), F.col("source").desc())

@@ -11,6 +11,7 @@ from indicus.operators import embeddings as E
 from indicus.operators import rag as R
 from indicus.operators import replies as RP
 from indicus.operators import search as X
+from indicus.operators import text as TX
 from indicus.operators import warehouse as W
 from indicus.plans.common import build_gold
 from indicus.session import work_dir
@@ -87,23 +88,25 @@ def question_countries_by_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_chunk_retrieval(spark: SparkSession, root: str, embedder=None, k: int = 5) -> DataFrame:
-    """The k stored chunks most similar to each question's embedded text.
-
-    The question is embedded as a query with the given embedder (offline: the hashing
-    stand-in, whose space differs from that of stored vectors made by another model).
-    """
+    """The k landed chunks most similar to each question. One embedder makes both sides' vectors, which
+    are written once, so that they can be compared."""
     t = Tables(spark, root)
     emb = embedder or HashingEmbedder()
     text = F.when(F.coalesce(F.length("search_text") > 0, F.lit(False)), F.col("search_text")).otherwise(F.col("query"))
-    items = t.questions.select(F.lit("question").alias("ref_type"), F.col("question_id").cast("string").alias("ref_id"),
-                               text.alias("text"))
-    out = work_dir(spark, "question_vectors")
-    E.embed_items(items, emb, task_type="retrieval_query", backoff=0.0).write.mode("overwrite").parquet(out)
-    qv = spark.read.parquet(out).select(F.col("ref_id").cast("bigint").alias("question_id"), "embedding")
-    top = X.exact_topk(spark, qv, "question_id", "embedding", X.chunk_candidates(t.vectors, t.doc_chunks),
-                       "chunk_id", "embedding", k)
-    owners = t.doc_chunks.select("chunk_id", "doc_id").distinct()
-    return top.join(owners, top["cand_key"] == owners["chunk_id"]).select(
+    questions = t.questions.select(F.lit("question").alias("ref_type"), F.col("question_id").cast("string").alias("ref_id"),
+                                   text.alias("text"))
+    chunks = TX.distinct_chunks(t.doc_chunks)
+    items = chunks.select(F.lit("chunk").alias("ref_type"), F.col("chunk_id").alias("ref_id"), "text")
+
+    def embedded(rows: DataFrame, task: str) -> DataFrame:
+        path = work_dir(spark, f"question_chunk_retrieval/{task}")
+        E.embed_items(rows, emb, task_type=task, backoff=0.0).write.parquet(path)
+        return spark.read.parquet(path)
+
+    asked = embedded(questions, "retrieval_query").select(F.col("ref_id").cast("bigint").alias("question_id"), "embedding")
+    offered = embedded(items, "retrieval_document").select(F.col("ref_id").alias("chunk_id"), "embedding")
+    top = X.exact_topk(asked, "question_id", "embedding", offered, "chunk_id", "embedding", k)
+    return top.join(chunks.select("chunk_id", "doc_id"), top["cand_key"] == chunks["chunk_id"]).select(
         F.col("query_key").alias("question_id"), "rank", "chunk_id", "doc_id", "similarity")
 
 

@@ -43,8 +43,3 @@ def build_gold(spark: SparkSession, root: str, loaded_at: dt.datetime | None = N
 def facts(spark: SparkSession, root: str) -> DataFrame:
     return build_gold(spark, root).facts
 
-
-def vector_dim(vectors: DataFrame, default: int = 768) -> int:
-    """Dimension of the stored vectors (from one row), for seeding hyperplanes."""
-    row = vectors.select(F.size("embedding").alias("n")).where("n > 0").first()
-    return int(row["n"]) if row else default

@@ -19,10 +19,6 @@ from indicus.sources.files import VersionedTable
 from indicus.tables import Tables
 
 
-class QualityCheckFailed(RuntimeError):
-    """Raised when any warehouse check fails; the export does not run."""
-
-
 def refresh_warehouse(spark: SparkSession, root: str, out: str | None = None, jdbc_url: str | None = None,
                       jdbc_properties: dict | None = None, embedder=None, raise_on_failure: bool = True) -> DataFrame:
     """Settle, rebuild the four gold tables, check them, then export and embed new indicators.
@@ -36,15 +32,10 @@ def refresh_warehouse(spark: SparkSession, root: str, out: str | None = None, jd
     for name, df in {"silver_observations": gold.silver, **gold.tables()}.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     stored = {name: spark.read.parquet(f"{out}/{name}") for name in ["silver_observations", *gold.tables()]}
-    report = Q.quality_report(stored)
-    report.write.mode("overwrite").parquet(f"{out}/quality_report")
-    failed = spark.read.parquet(f"{out}/quality_report").where(~F.col("passed")).count()
+    report = Q.gate(Q.quality_report(stored), f"{out}/quality_report", raise_on_failure)
     gold_tables = {k: v for k, v in stored.items() if k != "silver_observations"}
     counts = {r["table_name"]: int(r["rows"]) for r in Q.table_row_counts(gold_tables).collect()}
-    if failed:
-        if raise_on_failure:
-            raise QualityCheckFailed(f"{failed} warehouse checks failed; see {out}/quality_report")
-    else:
+    if not report.where(~F.col("passed")).count():
         if jdbc_url:
             jdbc.export_tables(gold_tables, counts, jdbc_url, properties=jdbc_properties)
         embed_indicators(spark, root, store=f"{out}/vectors", embedder=embedder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from indicus.operators import quality as Q
 from indicus.operators import warehouse as W
 from indicus.plans.common import build_gold
+from indicus.session import work_dir
 from indicus.tables import Tables
 
 
@@ -69,9 +70,15 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_relationships(build_gold(spark, root).check_tables())
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All 27 checks with pass flags."""
-    return Q.quality_report(build_gold(spark, root).check_tables())
+def quality_report(spark: SparkSession, root: str, out: str | None = None, raise_on_failure: bool = True) -> DataFrame:
+    """All 27 checks with pass flags, over one stored copy of the tables. The report is written before
+    a failed check raises ``QualityCheckFailed``, which stops an export that follows."""
+    out = out or work_dir(spark, "quality_report")
+    stored = {}
+    for name, table in build_gold(spark, root).check_tables().items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        stored[name] = spark.read.parquet(f"{out}/{name}")
+    return Q.gate(Q.quality_report(stored), f"{out}/report", raise_on_failure)
 
 
 def future_year_check(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
@@ -110,9 +117,6 @@ def export_gold(spark: SparkSession, root: str, url: str | None = None, db_schem
     return jdbc.export_report(spark, gold.tables(), counts)
 
 
-def stamp(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("table_name", F.lit(name))
-
 
 # The result stated in SQL (DuckDB, input tables as views under their names) stating what the jobs compute.
 

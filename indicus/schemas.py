@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -98,24 +97,9 @@ BRONZE_DOCUMENTS = _s(
 )
 BRONZE_CHUNKS = DOC_CHUNKS
 
-# Seeds as the warehouse types them.
-COUNTRY_SEED_TYPED = _s(
-    ("country_code", S, False), ("country_name", S, False), ("region", S, False),
-    ("income_group", S, False), ("is_asean", B, True), ("is_primary", B, True),
-)
-
-# Raw observation page record, as the indicator API returns it.
-OBS_RECORD = _s(
-    ("indicator", _s(("id", S, True), ("value", S, True)), True),
-    ("country", _s(("id", S, True), ("value", S, True)), True),
-    ("countryiso3code", S, True),
-    ("date", S, True),
-    ("value", D, True),
-)
 OBS_PAGE_META = _s(("page", I, True), ("pages", I, True), ("per_page", I, True), ("total", I, True))
 
 RAW_DOCUMENT_FIELDS = ("id", "display_title", "docdt", "docty", "pdfurl", "txturl", "count", "theme", "lang", "abstract")
 RAW_DOCUMENT = StructType(
     [StructField(f, S, True) for f in RAW_DOCUMENT_FIELDS] + [StructField("docna", S, True)]
 )
-DOCNA_MAP = MapType(S, S)

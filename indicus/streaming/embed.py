@@ -11,14 +11,16 @@ from indicus.models import HashingEmbedder
 from indicus.operators import embeddings as E
 from indicus.plans.embed import merge_into_store, vector_store
 from indicus.session import work_dir
-from indicus.streaming.common import run_available, table_stream
+from indicus.streaming.common import path_exists, run_available, table_stream
 
 
 def embed_batch(out: str, table, batch: DataFrame, epoch: int, embedder) -> None:
     spark = batch.sparkSession
-    todo = E.pending(E.chunk_items(batch), table.read(schemas.VECTORS))
     path = f"{out}/embedded/batch={epoch}"
-    E.embed_items(todo, embedder).write.mode("overwrite").parquet(path)
+    # a batch that was embedded before a stop only has to be merged
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        todo = E.pending(E.chunk_items(batch), table.read(schemas.VECTORS))
+        E.embed_items(todo, embedder).write.mode("overwrite").parquet(path)
     written = spark.read.schema(E.EMBEDDED_SCHEMA).parquet(path)
     merge_into_store(table, E.as_batch(written, F.current_timestamp()))
 
@@ -32,7 +34,6 @@ def stream_embed_chunks(spark: SparkSession, root: str, out: str | None = None,
     stream = table_stream(spark, root, "doc_chunks", max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(lambda df, epoch: embed_batch(out, table, df, epoch, emb)),
                   f"{out}/checkpoint")
-    try:
-        return spark.read.schema(E.EMBEDDED_SCHEMA).parquet(f"{out}/embedded").select("ref_type", "ref_id", "text")
-    except Exception:
+    if not path_exists(spark, f"{out}/embedded"):
         return spark.createDataFrame([], "ref_type string, ref_id string, text string")
+    return spark.read.schema(E.EMBEDDED_SCHEMA).parquet(f"{out}/embedded").select("ref_type", "ref_id", "text")

@@ -49,10 +49,10 @@ def test_topk_does_not_depend_on_partitioning(spark, sf001):
     t = Tables(spark, sf001)
     cands = X.chunk_candidates(t.vectors, t.doc_chunks)
     reqs = X.vector_requests(t.api_requests)
-    one = X.exact_topk(spark, reqs, "request_id", "q_vector", cands.coalesce(1), "chunk_id", "embedding", 10,
-                       group_col="doc_id", max_broadcast_queries=1000)
-    many = X.exact_topk(spark, reqs, "request_id", "q_vector", cands.repartition(7), "chunk_id", "embedding", 10,
-                        group_col="doc_id", max_broadcast_queries=40)
+    one = X.exact_topk(reqs, "request_id", "q_vector", cands.coalesce(1), "chunk_id", "embedding", 10,
+                       group_col="doc_id", query_rows=1000)
+    many = X.exact_topk(reqs, "request_id", "q_vector", cands.repartition(7), "chunk_id", "embedding", 10,
+                        group_col="doc_id", query_rows=40, candidate_rows=50)
     cols = ["query_key", "rank", "group_key", "cand_key"]
     a = sorted(tuple(r[c] for c in cols) for r in one.collect())
     b = sorted(tuple(r[c] for c in cols) for r in many.collect())
