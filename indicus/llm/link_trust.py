@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from indicus.session import work_dir
 
+#: Parts that the pages of a host are dealt into for joins, as one host may have a third of all pages.
+SALTS = 32
+
 HREF = r"""(?i)\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
 
@@ -34,6 +37,13 @@ def _rules_by_host(hosts: DataFrame, rules: dict[str, str]) -> DataFrame:
     return found.groupBy("host").agg(F.collect_list(rule).alias("rules"))
 
 
+def _join_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Left join of pages with a table of one row per host."""
+    pages = pages.withColumn("_salt", F.pmod(F.xxhash64("path"), F.lit(SALTS)))
+    hosts = hosts.withColumn("_salt", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))
+    return pages.join(hosts, ["host", "_salt"], "left").drop("_salt")
+
+
 def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, rounds: int = 50) -> DataFrame:
     """(kind, host, rank): personalised PageRank for every ``kind`` of ``seeds`` (kind, host, seed).
 
@@ -74,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", html:
 
     def ruled(df: DataFrame) -> DataFrame:
         fits = F.filter("_rules", lambda r: F.col("path").startswith(r["start"]))
-        return df.join(candidates.withColumnRenamed("rules", "_rules"), "host", "left").withColumn("_rule", F.array_max(fits)).drop("_rules")
+        return _join_hosts(df, candidates.withColumnRenamed("rules", "_rules")).withColumn("_rule", F.array_max(fits)).drop("_rules")
 
     verdict = F.col("_rule.verdict")
     shares = ruled(pages.select("host", "path")).groupBy("host").agg(
@@ -94,6 +104,6 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", html:
     rank = spread(edges, seeds.join(sizes, "kind"))
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0))
     bad = rank.groupBy("host").agg((of("distrust") > of("trust")).alias("_bad")).where("_bad")
-    return ruled(pages).join(bad, "host", "left").withColumns({
+    return _join_hosts(ruled(pages), bad).withColumns({
         "rule": F.col("_rule.rule"),
         "verdict": F.coalesce(verdict, F.when(F.col("_bad"), "block").otherwise("allow"))}).drop("_rule", "_bad")
