@@ -128,6 +128,12 @@ def list_totals(requests: DataFrame, countries: DataFrame, indicators: DataFrame
     return out[0].unionByName(out[1])
 
 
+def requested_series(requests: DataFrame) -> DataFrame:
+    """The distinct (country_code, indicator_code) pairs that time series requests ask for."""
+    return requests_for(requests, "timeseries").select(
+        "country_code", F.explode("indicator_codes").alias("indicator_code")).distinct()
+
+
 def timeseries(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Facts of the requested indicators for one country per request, ranked by code then year.
 

@@ -60,6 +60,22 @@ def dedupe_observations(observations: DataFrame) -> DataFrame:
     return settle(clean_observations(observations))
 
 
+def observation_history(observations: DataFrame) -> DataFrame:
+    """Every value that an observation had, with the time from which and until which it was in force.
+
+    At any moment that is the value settling would keep of the rows landed so far. A landing that repeats
+    the value in force starts no new version.
+    """
+    key = list(SETTLE_KEY)
+    landed = clean_observations(observations).groupBy(*key, "ingested_at").agg(F.max("value").alias("value"))
+    by_time = Window.partitionBy(*key).orderBy("ingested_at")
+    changed = F.lag("ingested_at").over(by_time).isNull() | ~F.col("value").eqNullSafe(F.lag("value").over(by_time))
+    versions = landed.withColumn("_new", changed).where("_new")
+    return versions.select(
+        *key, F.row_number().over(by_time).cast("int").alias("version"), "value",
+        F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(by_time).alias("valid_to"))
+
+
 def dedupe_observations_by_source(observations: DataFrame) -> DataFrame:
     """Silver observations settled per source, so several sources can share one fact table."""
     return settle(clean_observations(observations), key=SETTLE_KEY + ("source",), ties=("country_name", "indicator_name"))

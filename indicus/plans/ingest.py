@@ -23,35 +23,25 @@ def ingest_plan(spark: SparkSession, root: str, country_codes: list[str] | None
     return I.ingest_plan(t.country_seed, t.indicator_seed, country_codes, indicator_codes)
 
 
-def fetch_observation_pages(spark: SparkSession, root: str, start_year: int | None = None,
-                            end_year: int | None = None, transport_factory=None) -> DataFrame:
-    """Fetch every page of each planned series.
+def fetch_observation_pages(spark: SparkSession, root: str, transport_factory, start_year: int | None = None,
+                            end_year: int | None = None) -> DataFrame:
+    """Fetch every page of each series that is not complete yet."""
+    return remote.fetch_observation_pages(unfinished_series(spark, root), transport_factory, start_year, end_year,
+                                          concurrent_tasks=spark.sparkContext.defaultParallelism)
 
-    With a ``transport_factory`` the pages come from that API; without one, the fetch loop
-    replays the recorded pages in ``obs_pages`` for the planned series that were recorded.
-    """
-    t = Tables(spark, root)
-    plan = I.ingest_plan(t.country_seed, t.indicator_seed)
-    if transport_factory is not None:
-        return remote.fetch_observation_pages(plan, transport_factory, start_year, end_year,
-                                              concurrent_tasks=spark.sparkContext.defaultParallelism)
-    recorded = t.obs_pages
-    keys = recorded.select(F.upper("country_code").alias("country_code"), "indicator_code").distinct()
-    return remote.replay_observation_pages(plan.join(keys, ["country_code", "indicator_code"], "left_semi"), recorded,
-                                           start_year, end_year)
-
-
-def fetch_document_pages(spark: SparkSession, root: str, topic: str | None = None, start_date: str | None = None,
-                         end_date: str | None = None, max_pages: int | None = None, transport_factory=None) -> DataFrame:
-    """Page through document metadata per country, or replay the recorded ``doc_pages``."""
+
+def fetch_document_pages(spark: SparkSession, root: str, transport_factory, topic: str | None = None,
+                         start_date: str | None = None, end_date: str | None = None, max_pages: int | None = None) -> DataFrame:
+    """Page through the document metadata of every country."""
+    countries = Tables(spark, root).country_seed.select("country_code")
+    return remote.fetch_document_pages(countries, transport_factory, topic, start_date, end_date, max_pages,
+                                       concurrent_tasks=spark.sparkContext.defaultParallelism)
+
+
+def unfinished_series(spark: SparkSession, root: str) -> DataFrame:
+    """The series of the plan that a stopped or partly failed fetch still has to request."""
     t = Tables(spark, root)
-    countries = t.country_seed.select("country_code")
-    if transport_factory is not None:
-        return remote.fetch_document_pages(countries, transport_factory, topic, start_date, end_date, max_pages,
-                                           concurrent_tasks=spark.sparkContext.defaultParallelism)
-    recorded = t.doc_pages
-    countries = countries.join(recorded.select("country_code").distinct(), "country_code", "left_semi")
-    return remote.replay_document_pages(countries, recorded, topic, start_date, end_date, max_pages)
+    return I.unfinished_series(I.ingest_plan(t.country_seed, t.indicator_seed), t.obs_pages)
 
 
 def unpack_observation_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,8 @@ def list_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timeseries(spark: SparkSession, root: str) -> DataFrame:
-    return S.timeseries(Tables(spark, root).api_requests, build_gold(spark, root).facts)
+    requests = Tables(spark, root).api_requests
+    return S.timeseries(requests, build_gold(spark, root, series=S.requested_series(requests)).facts)
 
 
 def _most_reported(facts: DataFrame, cols: list[str]):

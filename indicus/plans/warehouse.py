@@ -24,6 +24,11 @@ def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
     return W.dedupe_observations(Tables(spark, root).observations)
 
 
+def observation_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of every observation, to read the warehouse as of a past moment."""
+    return W.observation_history(Tables(spark, root).observations)
+
+
 def dedupe_observations_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Silver observations settled per source."""
     return W.dedupe_observations_by_source(Tables(spark, root).observations)

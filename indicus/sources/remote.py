@@ -5,9 +5,6 @@ A transport is any object with ``get(path, params) -> (status, body)`` that rais
 HTTP clients never need to be pickled. The retry rule: up to 3 retries, waiting 1, 2 and 4
 seconds, on 429, 5xx and network errors; other statuses are final. The request rate is
 divided evenly among the tasks that run at once.
-
-``RecordedTransport`` replays pages captured earlier (one table row per page request), so
-a fetch can be rerun and tested without the network.
 """
 
 from __future__ import annotations
@@ -19,7 +16,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 RETRY_DELAYS = (1.0, 2.0, 4.0)
@@ -144,19 +140,6 @@ def fetch_documents(transport, country: str, topic: str | None = None, start_dat
     return out
 
 
-class RecordedTransport:
-    """Serves recorded responses: ``pages`` maps a request key to (status, body)."""
-
-    def __init__(self, pages: dict, key: Callable[[str, dict], object]):
-        self.pages, self.key = pages, key
-
-    def get(self, path: str, params: dict):
-        k = self.key(path, params)
-        if k not in self.pages:
-            return 404, None
-        return self.pages[k]
-
-
 def fetch_observation_pages(plan: DataFrame, transport_factory: Callable[[], object], start_year: int | None = None,
                             end_year: int | None = None, total_rate: float = 10.0, concurrent_tasks: int = 1) -> DataFrame:
     """Raw pages of every planned (country_code, indicator_code) series, fetched on executors."""
@@ -165,13 +148,10 @@ def fetch_observation_pages(plan: DataFrame, transport_factory: Callable[[], obj
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport, limiter = transport_factory(), RateLimiter(per_task)
         for pdf in batches:
-            rows = []
             for c, i in zip(pdf["country_code"], pdf["indicator_code"]):
-                rows.extend(fetch_series(transport, c, i, start_year, end_year, limiter))
-            if rows:
-                yield pd.DataFrame(rows, columns=FETCHED_OBS_PAGE.fieldNames())
+                yield pd.DataFrame(fetch_series(transport, c, i, start_year, end_year, limiter), columns=FETCHED_OBS_PAGE.fieldNames())
 
-    return plan.select("country_code", "indicator_code").mapInPandas(run, FETCHED_OBS_PAGE)
+    return plan.select("country_code", "indicator_code").repartition(concurrent_tasks).mapInPandas(run, FETCHED_OBS_PAGE)
 
 
 def fetch_document_pages(countries: DataFrame, transport_factory: Callable[[], object], topic: str | None = None,
@@ -183,53 +163,7 @@ def fetch_document_pages(countries: DataFrame, transport_factory: Callable[[], o
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport, limiter = transport_factory(), RateLimiter(per_task)
         for pdf in batches:
-            rows = []
             for c in pdf["country_code"]:
-                rows.extend(fetch_documents(transport, c, topic, start_date, end_date, max_pages, limiter))
-            if rows:
-                yield pd.DataFrame(rows, columns=FETCHED_DOC_PAGE.fieldNames())
-
-    return countries.select("country_code").mapInPandas(run, FETCHED_DOC_PAGE)
-
-
-def replay_observation_pages(plan: DataFrame, recorded: DataFrame, start_year: int | None = None,
-                             end_year: int | None = None) -> DataFrame:
-    """Run the series fetch loop against recorded pages instead of the network.
-
-    The recorded pages of each series travel with it through one shuffle keyed by series,
-    and the fetch loop runs per series; a page recorded twice answers with its latest copy.
-    """
-    rec = recorded.select(
-        F.upper(F.col("country_code")).alias("country_code"), "indicator_code", "page", "status", "body", "fetched_at"
-    )
-    joined = plan.select("country_code", "indicator_code").join(rec, ["country_code", "indicator_code"], "left")
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("fetched_at", kind="mergesort")
-        pages = {int(p): (int(s), b) for p, s, b in zip(pdf["page"], pdf["status"], pdf["body"]) if pd.notna(p)}
-        transport = RecordedTransport(pages, key=lambda path, params: int(params["page"]))
-        c, i = pdf["country_code"].iloc[0], pdf["indicator_code"].iloc[0]
-        rows = fetch_series(transport, c, i, start_year, end_year, sleep=lambda s: None)
-        return pd.DataFrame(rows, columns=FETCHED_OBS_PAGE.fieldNames())
-
-    return joined.groupBy("country_code", "indicator_code").applyInPandas(replay, FETCHED_OBS_PAGE)
-
-
-def replay_document_pages(countries: DataFrame, recorded: DataFrame, topic: str | None = None,
-                          start_date: str | None = None, end_date: str | None = None,
-                          max_pages: int | None = None) -> DataFrame:
-    """Run the per-country document paging loop against recorded pages."""
-    rec = recorded.select("country_code", "offset", "status", "body", "fetched_at")
-    joined = countries.select("country_code").join(rec, "country_code", "left")
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("fetched_at", kind="mergesort")
-        pages = {int(o): (int(s), b) for o, s, b in zip(pdf["offset"], pdf["status"], pdf["body"]) if pd.notna(o)}
-        transport = RecordedTransport(pages, key=lambda path, params: int(params["os"]))
-        rows = fetch_documents(transport, pdf["country_code"].iloc[0], topic, start_date, end_date, max_pages,
-                               sleep=lambda s: None)
-        return pd.DataFrame(rows, columns=FETCHED_DOC_PAGE.fieldNames())
-
-    return joined.groupBy("country_code").applyInPandas(replay, FETCHED_DOC_PAGE)
-
+                yield pd.DataFrame(fetch_documents(transport, c, topic, start_date, end_date, max_pages, limiter), columns=FETCHED_DOC_PAGE.fieldNames())
 
+    return countries.select("country_code").repartition(concurrent_tasks).mapInPandas(run, FETCHED_DOC_PAGE)
