@@ -121,7 +121,7 @@ def replay_api_requests(spark: SparkSession, root: str, out: str | None = None)
         "get_indicator": S.get_indicator(req, gold.dim_indicators),
         "list_countries": S.list_countries(req, gold.dim_countries),
         "list_indicators": S.list_indicators(req, gold.dim_indicators),
-        "search": X.hybrid_search(spark, req, t.vectors, gold.dim_indicators),
+        "search": X.hybrid_search(req, t.vectors, gold.dim_indicators),
     }
     counts = []
     for route, df in results.items():
