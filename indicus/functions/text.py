@@ -19,6 +19,9 @@ YEAR_RE = r"(?<![\p{L}\p{N}_])(?:19|20)[0-9]{2}(?![\p{L}\p{N}_])"
 # A citation marker [IND:CODE]; CODE is one or more characters other than ']'.
 CITATION_RE = r"\[IND:([^\]]+)\]"
 
+# A marker of an indicator or a document: [IND:CODE] or [DOC:ID].
+SOURCE_RE = r"\[((?:IND|DOC):[^\]]+)\]"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -56,12 +59,18 @@ def years(col: Column | str) -> Column:
     return F.array_sort(F.array_distinct(F.transform(found, lambda y: y.cast("int"))))
 
 
+def _distinct_matches(col: Column | str, pattern: str) -> Column:
+    return F.coalesce(F.array_distinct(F.regexp_extract_all(_c(col), F.lit(pattern), 1)), F.array().cast("array<string>"))
+
+
 def citations(col: Column | str) -> Column:
     """Distinct codes of ``[IND:CODE]`` markers, in order of first appearance."""
-    return F.coalesce(
-        F.array_distinct(F.regexp_extract_all(_c(col), F.lit(CITATION_RE), 1)),
-        F.array().cast("array<string>"),
-    )
+    return _distinct_matches(col, CITATION_RE)
+
+
+def cited_sources(col: Column | str) -> Column:
+    """Distinct ``IND:CODE`` and ``DOC:ID`` citations, in order of first appearance."""
+    return _distinct_matches(col, SOURCE_RE)
 
 
 def _or_na(col: Column) -> Column:

@@ -48,7 +48,8 @@ class ExtractiveAnswerer:
         codes = re.findall(r"^- \*\*(.+?)\*\* \((.*?)\):", prompt, flags=re.M)
         rows = re.findall(r"^\| ([^|]+) \| ([^|]+) \| ([^|]+) \| ([^|]+) \|", prompt, flags=re.M)
         data = [r for r in rows if r[0].strip() not in ("country_code", "---")]
-        if not codes and not data:
+        passages = list(dict.fromkeys(re.findall(r"^\[DOC:([^\]]+)\]", prompt, flags=re.M)))
+        if not codes and not data and not passages:
             return "The available data does not cover this question."
         parts = []
         for code, name in codes:
@@ -56,4 +57,5 @@ class ExtractiveAnswerer:
         if data:
             c, i, y, v = (x.strip() for x in data[-1])
             parts.append(f"latest listed value for {c} in {y} is {v} [IND:{i}]")
+        parts += [f"a report has a related passage [DOC:{doc_id}]" for doc_id in passages]
         return "Based on the context: " + "; ".join(parts) + "."

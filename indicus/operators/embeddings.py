@@ -75,7 +75,7 @@ def embed_items(items: DataFrame, embedder, batch_size: int = EMBED_BATCH, attem
 
     ``metadata`` records the embedder actually used.
     """
-    meta = json.dumps({"model": embedder.name})
+    meta = json.dumps({"source": embedder.name})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -116,6 +116,23 @@ def upsert_vectors(store: DataFrame, batch: DataFrame, created_at: Column, next_
     )
 
 
+def migration_plan(items: DataFrame, store: DataFrame, model: str) -> DataFrame:
+    """Each item with its text, stored ``id`` and ``created_at``, and an action: ``kept`` if its vector
+    is from ``model``, ``replaced`` if it is from another model or names none, ``added`` if there is none."""
+    stored = store.select(*ITEM_KEY, "id", "created_at", F.get_json_object("metadata", "$.source").alias("_model"))
+    action = F.when(F.col("id").isNull(), "added").when(F.col("_model") == model, "kept").otherwise("replaced")
+    return items.join(stored, list(ITEM_KEY), "left").withColumn("action", action).drop("_model")
+
+
+def migrated_store(store: DataFrame, plan: DataFrame, embedded: DataFrame, created_at: Column, next_id: int) -> DataFrame:
+    """The store after a migration: kept vectors as they were, and the new vectors of all other items."""
+    kept = store.join(plan.where("action = 'kept'"), list(ITEM_KEY), "left_semi")
+    new_id = F.lit(next_id).cast("bigint") + F.monotonically_increasing_id()
+    new = plan.where("action != 'kept'").drop("text").join(embedded, list(ITEM_KEY)).withColumn("_new_id", new_id)
+    return kept.unionByName(new.select(F.coalesce("id", "_new_id").alias("id"), *ITEM_KEY, "embedding", "metadata",
+                                       F.coalesce("created_at", created_at).alias("created_at")))
+
+
 def as_batch(embedded: DataFrame, produced_at: Column) -> DataFrame:
     """Embedded rows in the shape of a vector batch, ready for ``upsert_vectors``."""
     return embedded.select(F.lit(0).cast("bigint").alias("seq"), *ITEM_KEY, "embedding", "metadata",

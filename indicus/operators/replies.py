@@ -27,6 +27,19 @@ def extract_citations(answers: DataFrame) -> DataFrame:
     return answers.select("question_id", citations("answer").alias("sources"))
 
 
+def audit_citations(cited: DataFrame, indicators: DataFrame, given: DataFrame) -> DataFrame:
+    """Whether each cited code is in the catalogue, and whether the question's context held it.
+
+    ``given`` holds the (question_id, indicator_code) pairs of the contexts.
+    """
+    ex = cited.select("question_id", F.posexplode("sources").alias("pos", "indicator_code"))
+    known = indicators.select("indicator_code").distinct().withColumn("_known", F.lit(True))
+    shown = given.select("question_id", "indicator_code").distinct().withColumn("_shown", F.lit(True))
+    return ex.join(known, "indicator_code", "left").join(shown, ["question_id", "indicator_code"], "left").select(
+        "question_id", F.col("pos").cast("int").alias("pos"), "indicator_code",
+        F.coalesce("_known", F.lit(False)).alias("in_catalogue"), F.coalesce("_shown", F.lit(False)).alias("in_context"))
+
+
 def resolve_citations(cited: DataFrame, indicators: DataFrame) -> DataFrame:
     """One row per question and citation, with the catalogue name or the code itself."""
     ex = cited.select("question_id", F.posexplode("sources").alias("pos", "indicator_code"))

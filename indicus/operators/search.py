@@ -140,7 +140,8 @@ def _merge_topk(frame: pd.DataFrame, k: int, group_key: bool) -> pd.DataFrame:
 
 
 def _score_partition(batches: Iterator[pd.DataFrame], qids: np.ndarray, qmat: np.ndarray, k: int,
-                     cand_key: str, group_col: str | None, exclude_self: bool) -> Iterator[pd.DataFrame]:
+                     cand_key: str, group_col: str | None, exclude_self: bool,
+                     decimals: int | None = None) -> Iterator[pd.DataFrame]:
     """Running per-query top-k of one task's candidates against a broadcast query block.
 
     With ``group_col`` (documents), a group scores its best candidate (smallest key on
@@ -163,6 +164,8 @@ def _score_partition(batches: Iterator[pd.DataFrame], qids: np.ndarray, qmat: np
         for start in range(0, len(qids), QUERY_BLOCK):
             qs = qids[start:start + QUERY_BLOCK]
             sims = qmat[start:start + QUERY_BLOCK] @ cmat.T
+            if decimals is not None:
+                sims = np.round(sims, decimals)
             sims[~np.isfinite(sims)] = -np.inf
             if exclude_self:
                 sims[qs[:, None] == keys[None, :]] = -np.inf
@@ -203,12 +206,13 @@ def _blocks(df: DataFrame, key: str, rows: int) -> tuple[Column, int]:
 
 def exact_topk(queries: DataFrame, query_key: str, query_vec: str, candidates: DataFrame, cand_key: str, cand_vec: str,
                k: int, group_col: str | None = None, exclude_self: bool = False, query_rows: int = QUERY_ROWS,
-               candidate_rows: int = CANDIDATE_ROWS) -> DataFrame:
+               candidate_rows: int = CANDIDATE_ROWS, decimals: int | None = None) -> DataFrame:
     """Per query, the k candidates (or groups) with the highest cosine similarity.
 
     Ties go to the smaller candidate key (group key when grouping). Returns
     ``query_key, rank, group_key, cand_key, similarity`` with keys named as the inputs.
     Zero-length query vectors score nothing. Candidates may be given as compact codes.
+    With ``decimals``, similarities are rounded before they are compared.
     """
     key_type = queries.schema[query_key].dataType
     cand_type = candidates.schema[cand_key].dataType
@@ -234,7 +238,7 @@ def exact_topk(queries: DataFrame, query_key: str, query_vec: str, candidates: D
         if mat.shape[1] % 2 and isinstance(right["embedding"].iloc[0], (bytes, bytearray)):
             mat = np.pad(mat, ((0, 0), (0, 1)))
         return next(_score_partition(iter([right]), left["_qk"].to_numpy()[keep], mat[keep], k, cand_key, group_col,
-                                     exclude_self), none)
+                                     exclude_self, decimals), none)
 
     partial = asked.groupBy("_qb", "_cb").cogroup(offered.groupBy("_qb", "_cb")).applyInPandas(score, out_schema)
     w = Window.partitionBy("query_key").orderBy(F.col("similarity").desc(), F.col("group_key"))

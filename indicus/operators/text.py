@@ -75,6 +75,14 @@ def latest_texts(doc_texts: DataFrame) -> DataFrame:
     )
 
 
+def fetched_texts(documents: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Documents with the text last fetched from their ``txt_url``, if that fetch gave any."""
+    w = Window.partitionBy("txt_url").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    latest = fetches.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    usable = latest.where((F.col("status") == 200) & (F.col("txt_url") != "") & ~is_blank("body"))
+    return documents.join(usable.select("txt_url", F.col("body").alias("text")), "txt_url").select("doc_id", "text")
+
+
 def chunk_documents(texts: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """One row per chunk of every document with text: doc_id, 0-based chunk_index, text."""
     chunked = texts.where(F.col("text").isNotNull()).select("doc_id", chunk_udf(size, overlap)("text").alias("_chunks"))

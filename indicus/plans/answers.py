@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicus.functions.text import cited_sources
 from indicus.functions.text import normalize_query as normalize_text
 from indicus.models import ExtractiveAnswerer, HashingEmbedder
 from indicus.operators import embeddings as E
@@ -14,7 +15,7 @@ from indicus.operators import search as X
 from indicus.operators import text as TX
 from indicus.operators import warehouse as W
 from indicus.plans.common import build_gold
-from indicus.session import work_dir
+from indicus.session import work_dir, written
 from indicus.tables import Tables
 
 
@@ -26,38 +27,40 @@ def extract_entities(spark: SparkSession, root: str) -> DataFrame:
     return R.question_entities(Tables(spark, root).questions).select("question_id", "country_tokens", "years")
 
 
-def _parts(spark: SparkSession, root: str):
-    t = Tables(spark, root)
-    gold = build_gold(spark, root)
-    ent = R.question_entities(t.questions)
-    found = R.question_indicators(ent, gold.dim_indicators)
-    return t, gold, ent, found
+def _retrieve(spark: SparkSession, root: str, questions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Entities, found indicators and observations of ``questions``.
+
+    Search texts are matched once and stored; only the series that are asked for are settled.
+    """
+    entities = R.question_entities(questions)
+    catalogue = W.dim_indicators(Tables(spark, root).indicator_seed)
+    found = R.question_indicators(entities, catalogue, written(R.text_matches(entities, catalogue), "text_matches"))
+    series = R.question_series(entities, found).select("country_code", "indicator_code").distinct()
+    return entities, found, R.question_observations(entities, found, build_gold(spark, root, series=series).facts)
 
 
 def question_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return _parts(spark, root)[3]
+    return _retrieve(spark, root, Tables(spark, root).questions)[1]
 
 
 def question_observations(spark: SparkSession, root: str) -> DataFrame:
-    _, gold, ent, found = _parts(spark, root)
-    return R.question_observations(ent, found, gold.facts)
+    return _retrieve(spark, root, Tables(spark, root).questions)[2]
 
 
 def build_context(spark: SparkSession, root: str) -> DataFrame:
-    _, gold, ent, found = _parts(spark, root)
-    return R.build_context(ent, found, R.question_observations(ent, found, gold.facts))
+    return R.build_context(*_retrieve(spark, root, Tables(spark, root).questions))
 
 
 def build_prompt(spark: SparkSession, root: str) -> DataFrame:
-    t, gold, _, _ = _parts(spark, root)
-    return R.prompts(t.questions, gold.dim_indicators, gold.facts).select("question_id", "prompt")
+    return R.prompts(Tables(spark, root).questions, build_context(spark, root)).select("question_id", "prompt")
 
 
 def _answers(spark: SparkSession, root: str, profile: str | None, generator, out: str | None) -> DataFrame:
     """Contexts and model answers, written once so recomputation never calls the model again."""
-    t, gold, _, _ = _parts(spark, root)
-    questions = t.questions if profile is None else t.questions.where(F.col("profile") == profile)
-    rows = R.prompts(questions, gold.dim_indicators, gold.facts)
+    questions = Tables(spark, root).questions
+    if profile is not None:
+        questions = questions.where(F.col("profile") == profile)
+    rows = written(R.prompts(questions, R.build_context(*_retrieve(spark, root, questions))), "prompts")
     answered = rows.join(R.generate_answers(rows, generator or ExtractiveAnswerer()), "question_id")
     out = out or work_dir(spark, f"answers_{profile or 'all'}")
     answered.select("question_id", "context", "prompt", "answer", "model").write.mode("overwrite").parquet(out)
@@ -82,6 +85,20 @@ def answer_questions_socket(spark: SparkSession, root: str, generator=None, out:
     return R.name_sources(R.cite(ans), di).select("question_id", "context", "answer", "sources", "source_names")
 
 
+def answer_questions_from_reports(spark: SparkSession, root: str, generator=None, out: str | None = None) -> DataFrame:
+    """Analysts' questions answered from figures and from the closest report passages, with the
+    indicators and documents that each answer cites."""
+    t = Tables(spark, root)
+    questions = t.analyst_questions
+    context = R.build_context(*_retrieve(spark, root, questions))
+    rows = written(R.report_prompts(questions, context, R.report_passages(questions, t.vectors, t.doc_chunks)), "report_prompts")
+    answers = R.generate_answers(rows, generator or ExtractiveAnswerer(), instructions=R.REPORT_INSTRUCTIONS)
+    out = out or work_dir(spark, "answers_from_reports")
+    rows.drop("prompt").join(answers, "question_id").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("question_id", F.col("context").alias("data_context"), "passages", "answer",
+                                          cited_sources("answer").alias("sources"))
+
+
 def question_countries_by_name(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return R.question_countries_by_name(t.questions, t.country_seed)
@@ -123,6 +140,17 @@ def resolve_citations(spark: SparkSession, root: str) -> DataFrame:
     return RP.resolve_citations(RP.extract_citations(RP.assemble_replies(t.reply_tokens)), t.indicator_seed)
 
 
+def audit_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Cited codes that the catalogue or the question's context lacks: what a model made up."""
+    t = Tables(spark, root)
+    cited = RP.extract_citations(RP.assemble_replies(t.reply_tokens))
+    answered = t.questions.join(cited.where(F.size("sources") > 0), "question_id", "left_semi")
+    entities, found, observations = _retrieve(spark, root, answered)
+    given = R.listed_indicators(entities, found).select("question_id", "indicator_code").unionByName(
+        observations.select("question_id", "indicator_code"))
+    return RP.audit_citations(cited, t.indicator_seed, given)
+
+
 # The result stated in SQL (DuckDB) for reply assembly.
 
 ASSEMBLE_REPLIES_SQL = """

@@ -11,7 +11,7 @@ from indicus import schemas
 from indicus.models import HashingEmbedder
 from indicus.operators import embeddings as E
 from indicus.operators import warehouse as W
-from indicus.session import work_dir
+from indicus.session import work_dir, written
 from indicus.sources.files import VersionedTable, read_chunk_files
 from indicus.tables import Tables
 
@@ -86,6 +86,24 @@ def embed_chunks(spark: SparkSession, root: str, store: str | None = None, embed
                          f"{table.base}/runs/chunks-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
 
 
+def migrate_vector_store(spark: SparkSession, root: str, store: str | None = None, model: str = "text-embedding-model-a",
+                         embedder=None) -> DataFrame:
+    """Bring the store to one embedding model, so that all its vectors can be compared.
+
+    ``embedder`` makes the new vectors; its name counts as the model. Items that it fails on leave
+    the store and are added by the next run. Vectors of vanished items are dropped.
+    """
+    embedder = embedder or HashingEmbedder(name=model)
+    t, table = Tables(spark, root), vector_store(spark, root, store)
+    old = table.read(schemas.VECTORS)
+    items = E.indicator_items(t.indicator_seed).unionByName(E.chunk_items(t.doc_chunks))
+    plan = written(E.migration_plan(items, old, embedder.name), "migrate_vector_store/plan")
+    embedded = written(E.embed_items(plan.where("action != 'kept'"), embedder), "migrate_vector_store/embedded")
+    path = table.commit(E.migrated_store(old, plan, embedded.drop("text"), W.run_timestamp(), next_id(old)))
+    new = spark.read.schema(schemas.VECTORS).parquet(path).select(*E.ITEM_KEY, "embedding")
+    return plan.select(*E.ITEM_KEY, "action").join(new, list(E.ITEM_KEY), "left")
+
+
 # The result stated in SQL (DuckDB) for the embedding inputs.
 
 INDICATOR_TEXT_SQL = """

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicus import schemas
+from indicus.models import HashingEmbedder
+from indicus.operators import embeddings as E
 from indicus.operators import ingest as I
 from indicus.operators import text as TX
 from indicus.operators import warehouse as W
+from indicus.operators.search import CHUNK_REF
+from indicus.plans.embed import embed_pending, vector_store
 from indicus.session import work_dir
 from indicus.sources import remote
 from indicus.sources.files import VersionedTable, write_table
@@ -102,23 +106,47 @@ def chunk_text(spark: SparkSession, root: str) -> DataFrame:
     return TX.chunk_documents(TX.latest_texts(Tables(spark, root).doc_texts))
 
 
-def ingest_chunks(spark: SparkSession, root: str, store: str | None = None, source: str = TX.CHUNK_SOURCE) -> DataFrame:
-    """Land bronze chunks; each document's previous chunks are replaced by this run's.
+def land_chunks(table: VersionedTable, texts: DataFrame, source: str) -> str:
+    """Land the chunks of ``texts`` as a new version, in place of these documents' stored ones.
 
-    The chunk table is versioned: the new version is this run's chunks plus the stored chunks
-    of documents this run did not touch, so documents need no folder of their own.
+    Stored chunks of other documents stay, so documents need no folder of their own.
     """
-    table = VersionedTable(spark, store or work_dir(spark, "ingest_chunks"))
-    texts = TX.latest_texts(Tables(spark, root).doc_texts)
     records, _invalid = TX.split_valid(TX.chunk_records(texts, source), TX.CHUNK_REQUIRED)
     previous = table.read(schemas.BRONZE_CHUNKS)
     if previous is not None:
-        touched = records.select("doc_id").distinct()
-        records = records.unionByName(previous.join(touched, "doc_id", "left_anti"))
-    path = table.commit(records)
+        records = records.unionByName(previous.join(texts.where("text IS NOT NULL"), "doc_id", "left_anti"))
+    return table.commit(records)
+
+
+def ingest_chunks(spark: SparkSession, root: str, store: str | None = None, source: str = TX.CHUNK_SOURCE) -> DataFrame:
+    """Land bronze chunks; each document's previous chunks are replaced by this run's."""
+    table = VersionedTable(spark, store or work_dir(spark, "ingest_chunks"))
+    path = land_chunks(table, TX.latest_texts(Tables(spark, root).doc_texts), source)
     return spark.read.schema(schemas.BRONZE_CHUNKS).parquet(path)
 
 
+def refresh_documents(spark: SparkSession, root: str, out: str | None = None, embedder=None) -> DataFrame:
+    """Fetched document metadata and bodies to searchable chunks with document details and vectors.
+
+    Lands documents and chunks under ``out`` and adds missing vectors to the store there. Chunks that
+    the model fails on have no vector and stay pending for the next run.
+    """
+    out, t = out or work_dir(spark, "refresh_documents"), Tables(spark, root)
+    landed = I.latest_documents(t.doc_pages).withColumn("ingested_at", W.run_timestamp()).withColumn("source", F.lit(I.DOC_SOURCE))
+    write_table(landed, f"{out}/bronze_documents")
+    documents = spark.read.schema(schemas.BRONZE_DOCUMENTS).parquet(f"{out}/bronze_documents")
+    texts = TX.fetched_texts(documents, t.text_fetches)
+    path = land_chunks(VersionedTable(spark, f"{out}/chunks"), texts, TX.CHUNK_SOURCE)
+    chunks = spark.read.schema(schemas.BRONZE_CHUNKS).parquet(path).join(texts, "doc_id", "left_semi")
+    store = vector_store(spark, root, f"{out}/vectors")
+    embed_pending(spark, E.chunk_items(chunks), store, embedder or HashingEmbedder(), work_dir(spark, "refresh_documents/embedded"))
+    vectors = store.read(schemas.VECTORS).where(F.col("ref_type") == CHUNK_REF).select(F.col("ref_id").alias("chunk_id"), "embedding")
+    details = documents.select("doc_id", "title", "doc_type", "display_date", "language", "countries")
+    return chunks.join(details, "doc_id").join(vectors, "chunk_id", "left").select(
+        "chunk_id", "doc_id", "chunk_index", "total_chunks", "text", "title", "doc_type", "display_date", "language",
+        "countries", "embedding")
+
+
 # The result stated in SQL (DuckDB) for page classification.
 
 UNPACK_OBSERVATION_PAGES_SQL = """

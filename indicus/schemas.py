@@ -27,6 +27,8 @@ COUNTRY_SEED = _s(
     ("country_code", S, False), ("country_name", S, False), ("region", S, False),
     ("income_group", S, False), ("is_asean", S, False), ("is_primary", S, False),
 )
+#: The country lookup with its flags as booleans.
+COUNTRIES = StructType([StructField(f.name, B if f.name.startswith("is_") else f.dataType) for f in COUNTRY_SEED.fields])
 INDICATOR_SEED = _s(
     ("indicator_code", S, False), ("indicator_name", S, False), ("source_system", S, False),
     ("category", S, False), ("unit", S, True), ("frequency", S, False), ("description", S, True),
@@ -70,6 +72,10 @@ QUESTIONS = _s(
     ("question_id", L, False), ("query", S, False), ("max_indicators", I, False),
     ("profile", S, False), ("search_text", S, True), ("asked_at", T, False),
 )
+ANALYST_QUESTIONS = StructType([*QUESTIONS.fields, StructField("q_vector", VECTOR)])
+TEXT_FETCHES = _s(
+    ("fetch_id", L, False), ("txt_url", S, False), ("status", I, False), ("fetched_at", T, False), ("body", S, True),
+)
 REPLY_TOKENS = _s(("question_id", L, False), ("seq", I, False), ("token", S, False), ("sent_at", T, False))
 
 TABLES = {
@@ -84,6 +90,8 @@ TABLES = {
     "vector_batch": VECTOR_BATCH,
     "api_requests": API_REQUESTS,
     "questions": QUESTIONS,
+    "analyst_questions": ANALYST_QUESTIONS,
+    "text_fetches": TEXT_FETCHES,
     "reply_tokens": REPLY_TOKENS,
 }
 
