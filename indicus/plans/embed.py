@@ -12,7 +12,7 @@ from indicus.models import HashingEmbedder
 from indicus.operators import embeddings as E
 from indicus.operators import warehouse as W
 from indicus.session import work_dir, written
-from indicus.sources.files import VersionedTable, read_chunk_files
+from indicus.sources.files import BucketedTable, read_chunk_files
 from indicus.tables import Tables
 
 
@@ -36,36 +36,34 @@ def next_id(store: DataFrame) -> int:
     return int(row["m"] or 0) + 1
 
 
-def vector_store(spark: SparkSession, root: str, base: str | None) -> VersionedTable:
+def vector_store(spark: SparkSession, root: str, base: str | None) -> BucketedTable:
     """The job's vector store; a new store starts from the ``vectors`` table of ``root``."""
-    table = VersionedTable(spark, base or work_dir(spark, "vector_store"))
-    if table.current_path() is None:
-        table.point_to(f"{root.rstrip('/')}/vectors.parquet")
+    table = BucketedTable(spark, base or work_dir(spark, "vector_store"), schemas.VECTORS, E.ITEM_KEY)
+    table.start_from(f"{root.rstrip('/')}/vectors.parquet")
     return table
 
 
-def merge_into_store(table: VersionedTable, batch: DataFrame, created_at: dt.datetime | None = None) -> str:
-    store = table.read(schemas.VECTORS)
-    merged = E.upsert_vectors(store, batch, W.run_timestamp(created_at), next_id(store))
-    return table.commit(merged)
+def merge_into_store(table: BucketedTable, batch: DataFrame, created_at: dt.datetime | None = None) -> None:
+    first_id = next_id(table.read())
+    table.merge(batch, lambda stored, new: E.upsert_vectors(stored, new, W.run_timestamp(created_at), first_id))
 
 
 def upsert_embeddings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Merge ``vector_batch`` into the store as a new version; returns the merged store."""
+    """Merge ``vector_batch`` into the store; returns the merged store."""
     table = vector_store(spark, root, store)
-    path = merge_into_store(table, Tables(spark, root).vector_batch)
-    return spark.read.schema(schemas.VECTORS).parquet(path)
+    merge_into_store(table, Tables(spark, root).vector_batch)
+    return table.read()
 
 
-def embed_pending(spark: SparkSession, items: DataFrame, table: VersionedTable, embedder, out: str,
+def embed_pending(spark: SparkSession, items: DataFrame, table: BucketedTable, embedder, out: str,
                   batch_size: int = E.EMBED_BATCH, backoff: float = 1.0) -> DataFrame:
     """Embed items not yet in the store, write them once, then merge them into the store."""
-    todo = E.pending(items, table.read(schemas.VECTORS))
+    todo = E.pending(items, table.read())
     embedded = E.embed_items(todo, embedder, batch_size=batch_size, backoff=backoff)
     embedded.write.mode("overwrite").parquet(out)
-    written = spark.read.schema(E.EMBEDDED_SCHEMA).parquet(out)
-    merge_into_store(table, E.as_batch(written, W.run_timestamp()))
-    return written
+    stored = spark.read.schema(E.EMBEDDED_SCHEMA).parquet(out)
+    merge_into_store(table, E.as_batch(stored, W.run_timestamp()))
+    return stored
 
 
 def embed_indicators(spark: SparkSession, root: str, store: str | None = None, embedder=None) -> DataFrame:
@@ -95,13 +93,12 @@ def migrate_vector_store(spark: SparkSession, root: str, store: str | None = Non
     """
     embedder = embedder or HashingEmbedder(name=model)
     t, table = Tables(spark, root), vector_store(spark, root, store)
-    old = table.read(schemas.VECTORS)
+    old = table.read()
     items = E.indicator_items(t.indicator_seed).unionByName(E.chunk_items(t.doc_chunks))
     plan = written(E.migration_plan(items, old, embedder.name), "migrate_vector_store/plan")
     embedded = written(E.embed_items(plan.where("action != 'kept'"), embedder), "migrate_vector_store/embedded")
-    path = table.commit(E.migrated_store(old, plan, embedded.drop("text"), W.run_timestamp(), next_id(old)))
-    new = spark.read.schema(schemas.VECTORS).parquet(path).select(*E.ITEM_KEY, "embedding")
-    return plan.select(*E.ITEM_KEY, "action").join(new, list(E.ITEM_KEY), "left")
+    table.replace(E.migrated_store(old, plan, embedded.drop("text"), W.run_timestamp(), next_id(old)))
+    return plan.select(*E.ITEM_KEY, "action").join(table.read().select(*E.ITEM_KEY, "embedding"), list(E.ITEM_KEY), "left")
 
 
 # The result stated in SQL (DuckDB) for the embedding inputs.

@@ -140,7 +140,7 @@ def refresh_documents(spark: SparkSession, root: str, out: str | None = None, em
     chunks = spark.read.schema(schemas.BRONZE_CHUNKS).parquet(path).join(texts, "doc_id", "left_semi")
     store = vector_store(spark, root, f"{out}/vectors")
     embed_pending(spark, E.chunk_items(chunks), store, embedder or HashingEmbedder(), work_dir(spark, "refresh_documents/embedded"))
-    vectors = store.read(schemas.VECTORS).where(F.col("ref_type") == CHUNK_REF).select(F.col("ref_id").alias("chunk_id"), "embedding")
+    vectors = store.read().where(F.col("ref_type") == CHUNK_REF).select(F.col("ref_id").alias("chunk_id"), "embedding")
     details = documents.select("doc_id", "title", "doc_type", "display_date", "language", "countries")
     return chunks.join(details, "doc_id").join(vectors, "chunk_id", "left").select(
         "chunk_id", "doc_id", "chunk_index", "total_chunks", "text", "title", "doc_type", "display_date", "language",

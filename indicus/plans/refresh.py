@@ -13,9 +13,9 @@ from indicus.operators import warehouse as W
 from indicus.plans.common import build_gold
 from indicus.plans.embed import embed_indicators
 from indicus.plans.warehouse import gold_row_counts
-from indicus.session import work_dir
+from indicus.session import work_dir, written
 from indicus.sources import jdbc
-from indicus.sources.files import VersionedTable
+from indicus.sources.files import BucketedTable
 from indicus.tables import Tables
 
 
@@ -48,30 +48,28 @@ def _default_cutoff(observations: DataFrame) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
-def merge_settled(settled: DataFrame, later: DataFrame) -> DataFrame:
-    """Merge cleaned later rows into a settled table (which keeps ``ingested_at``).
+def settled_table(spark: SparkSession, base: str) -> BucketedTable:
+    """A stored table of settled observations, which keep ``ingested_at``; a series shares a bucket."""
+    return BucketedTable(spark, base, schemas.OBSERVATIONS, ("country_code", "indicator_code"))
 
-    Only keys the later rows touch are re-settled; untouched keys pass through unchanged.
-    """
-    key = list(W.SETTLE_KEY)
-    touched = later.select(*key).distinct()
-    untouched = settled.join(touched, key, "left_anti")
-    resettled = W.settle(settled.join(touched, key, "left_semi").unionByName(later), keep_ingested=True)
-    return untouched.unionByName(resettled)
+
+def settle_into(table: BucketedTable, cleaned: DataFrame) -> None:
+    """Merge cleaned observations into a settled table, in any order and any number of times."""
+    later = written(W.settle(cleaned, keep_ingested=True), "settled_batch")
+    table.merge(later, lambda stored, new: W.settle(stored.unionByName(new), keep_ingested=True))
 
 
 def incremental_settle_observations(spark: SparkSession, root: str, cutoff: dt.datetime | None = None,
                                     store: str | None = None) -> DataFrame:
-    """Settle rows landed before ``cutoff``, then merge the later rows in as a new version."""
+    """Settle rows landed before ``cutoff``, then merge the later rows in."""
     obs = Tables(spark, root).observations
     cutoff = cutoff or _default_cutoff(obs)
     cleaned = W.clean_observations(obs)
     before = cleaned.where(F.col("ingested_at") < F.lit(cutoff))
     after = cleaned.where(F.col("ingested_at") >= F.lit(cutoff))
-    table = VersionedTable(spark, store or work_dir(spark, "silver_observations"))
-    first = table.commit(W.settle(before, keep_ingested=True))
-    merged = merge_settled(spark.read.parquet(first), after)
-    path = table.commit(merged)
-    return spark.read.parquet(path).select(*W.SILVER_COLUMNS)
+    table = settled_table(spark, store or work_dir(spark, "silver_observations"))
+    table.replace(W.settle(before, keep_ingested=True))
+    settle_into(table, after)
+    return table.read().select(*W.SILVER_COLUMNS)
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicus import schemas
 from indicus.models import HashingEmbedder
 from indicus.operators import embeddings as E
 from indicus.plans.embed import merge_into_store, vector_store
@@ -19,7 +18,7 @@ def embed_batch(out: str, table, batch: DataFrame, epoch: int, embedder) -> None
     path = f"{out}/embedded/batch={epoch}"
     # a batch that was embedded before a stop only has to be merged
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        todo = E.pending(E.chunk_items(batch), table.read(schemas.VECTORS))
+        todo = E.pending(E.chunk_items(batch), table.read())
         E.embed_items(todo, embedder).write.mode("overwrite").parquet(path)
     written = spark.read.schema(E.EMBEDDED_SCHEMA).parquet(path)
     merge_into_store(table, E.as_batch(written, F.current_timestamp()))

@@ -9,31 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from indicus.functions.text import citations
-from indicus.session import work_dir
-from indicus.sources.files import VersionedTable
+from indicus.session import work_dir, written
+from indicus.sources.files import BucketedTable
 from indicus.streaming.common import run_available, table_stream
 
 
-def merge_citations(table: VersionedTable, updated: DataFrame) -> None:
-    rows = updated.select(
-        "question_id",
-        citations(F.array_join(F.transform(F.array_sort("pieces"), lambda x: x["token"]), "")).alias("sources"))
-    current = table.read()
-    merged = rows if current is None else current.join(rows.select("question_id"), "question_id", "left_anti").unionByName(rows)
-    table.commit(merged)
+CITATIONS = StructType([StructField("question_id", LongType()), StructField("sources", ArrayType(StringType()))])
+
+
+def merge_citations(table: BucketedTable, updated: DataFrame) -> None:
+    answer = F.array_join(F.transform(F.array_sort("pieces"), lambda x: x["token"]), "")
+    rows = written(updated.select("question_id", citations(answer).alias("sources")), "cited_batch")
+    table.merge(rows, lambda stored, new: stored.join(new, "question_id", "left_anti").unionByName(new))
 
 
 def stream_reply_citations(spark: SparkSession, root: str, out: str | None = None,
                            max_files_per_trigger: int | None = 1) -> DataFrame:
     out = out or work_dir(spark, "stream_reply_citations")
-    table = VersionedTable(spark, f"{out}/citations")
+    table = BucketedTable(spark, f"{out}/citations", CITATIONS, ("question_id",))
     pieces = table_stream(spark, root, "reply_tokens", max_files_per_trigger).groupBy("question_id").agg(
         F.collect_set(F.struct("seq", "token")).alias("pieces"))
     writer = pieces.writeStream.outputMode("update").foreachBatch(lambda df, epoch: merge_citations(table, df))
     run_available(writer, f"{out}/checkpoint")
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "question_id bigint, sources array<string>")
-    return current
+    return table.read()

@@ -1,37 +1,24 @@
-"""Settled latest observations maintained from a stream of landed observations."""
+"""Settled latest observations maintained from a stream of landed observations.
+
+Each micro-batch is merged into the buckets of its series. Re-applying a batch changes nothing, and a
+late, older row never replaces a newer one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from indicus.operators import warehouse as W
-from indicus.plans.refresh import merge_settled
+from indicus.plans.refresh import settle_into, settled_table
 from indicus.session import work_dir
-from indicus.sources.files import VersionedTable
 from indicus.streaming.common import run_available, table_stream
 
 
-def settle_batch(table: VersionedTable, batch: DataFrame) -> None:
-    """Merge one micro-batch into the settled table. Re-applying a batch changes nothing,
-    and a late, older row never replaces a newer one."""
-    later = W.clean_observations(batch)
-    current = table.read()
-    if current is None:
-        merged = W.settle(later, keep_ingested=True)
-    else:
-        merged = merge_settled(current, later)
-    table.commit(merged)
-
-
 def stream_settle_observations(spark: SparkSession, root: str, out: str | None = None,
                                max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the stream over what has landed and return the settled silver table."""
     out = out or work_dir(spark, "stream_settle_observations")
-    table = VersionedTable(spark, f"{out}/silver")
+    table = settled_table(spark, f"{out}/silver")
     stream = table_stream(spark, root, "observations", max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(lambda df, epoch: settle_batch(table, df)), f"{out}/checkpoint")
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "country_code string, country_name string, indicator_code string, "
-                                         "indicator_name string, year int, value double, source string")
-    return current.select(*W.SILVER_COLUMNS)
+    run_available(stream.writeStream.foreachBatch(lambda df, epoch: settle_into(table, W.clean_observations(df))), f"{out}/checkpoint")
+    return table.read().select(*W.SILVER_COLUMNS)
