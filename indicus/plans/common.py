@@ -45,3 +45,12 @@ def build_gold(spark: SparkSession, root: str, loaded_at: dt.datetime | None = N
 def facts(spark: SparkSession, root: str) -> DataFrame:
     return build_gold(spark, root).facts
 
+
+def stored_gold(spark: SparkSession, folder: str) -> Gold:
+    """The gold tables that a warehouse refresh wrote to ``folder``; reading them settles nothing."""
+    silver, countries, indicators, dates, fact = (spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in (
+        "silver_observations", "dim_countries", "dim_indicators", "dim_dates", "fact_economic_indicators"))
+    facts = (fact.join(countries.select("country_key", "country_code"), "country_key")
+             .join(indicators.select("indicator_key", "indicator_code"), "indicator_key")
+             .join(dates.select("date_key", "year"), "date_key"))
+    return Gold(silver, countries, indicators, dates, fact, facts)

@@ -1,4 +1,8 @@
-"""Read-request jobs: lookups, pages, time series, analytical views and the request replay."""
+"""Read-request jobs: lookups, pages, time series, analytical views and the request replay.
+
+Jobs on facts take ``gold``, the tables of an earlier refresh (``common.stored_gold``). Without it they
+settle the raw observations.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from indicus.operators import analytics as A
 from indicus.operators import search as X
 from indicus.operators import serving as S
 from indicus.operators import warehouse as W
-from indicus.plans.common import build_gold
+from indicus.plans.common import Gold, build_gold
 from indicus.plans.warehouse import FACTS_SQL
 from indicus.session import work_dir
 from indicus.tables import Tables
@@ -37,9 +41,9 @@ def list_indicators(spark: SparkSession, root: str) -> DataFrame:
     return S.list_indicators(t.api_requests, W.dim_indicators(t.indicator_seed))
 
 
-def timeseries(spark: SparkSession, root: str) -> DataFrame:
+def timeseries(spark: SparkSession, root: str, gold: Gold | None = None) -> DataFrame:
     requests = Tables(spark, root).api_requests
-    return S.timeseries(requests, build_gold(spark, root, series=S.requested_series(requests)).facts)
+    return S.timeseries(requests, (gold or build_gold(spark, root, series=S.requested_series(requests))).facts)
 
 
 def _most_reported(facts: DataFrame, cols: list[str]):
@@ -50,9 +54,9 @@ def _most_reported(facts: DataFrame, cols: list[str]):
 
 
 def timeseries_all_countries(spark: SparkSession, root: str, indicator_codes: list[str] | None = None,
-                             start_year: int | None = None, end_year: int | None = None) -> DataFrame:
+                             start_year: int | None = None, end_year: int | None = None, gold: Gold | None = None) -> DataFrame:
     """Yearly values for all countries; without codes, every catalogue indicator."""
-    gold = build_gold(spark, root)
+    gold = gold or build_gold(spark, root)
     facts = gold.facts
     if indicator_codes is None:
         return _all_series(facts, gold, start_year, end_year)
@@ -76,9 +80,9 @@ def _all_series(facts, gold, start_year, end_year) -> DataFrame:
 
 def indicator_matrix(spark: SparkSession, root: str, indicator_code: str | None = None,
                      country_codes: list[str] | None = None, start_year: int | None = None,
-                     end_year: int | None = None) -> DataFrame:
+                     end_year: int | None = None, gold: Gold | None = None) -> DataFrame:
     """Year-by-country matrix of one indicator (default: the most reported one)."""
-    facts = build_gold(spark, root).facts
+    facts = (gold or build_gold(spark, root)).facts
     if indicator_code is None:
         found = _most_reported(facts, ["indicator_code"])
         indicator_code = found[0] if found else ""
@@ -86,9 +90,9 @@ def indicator_matrix(spark: SparkSession, root: str, indicator_code: str | None
 
 
 def compare_countries(spark: SparkSession, root: str, indicator_code: str | None = None, year: int | None = None,
-                      country_codes: list[str] | None = None) -> DataFrame:
+                      country_codes: list[str] | None = None, gold: Gold | None = None) -> DataFrame:
     """One indicator across countries in one year (default: the most reported pair)."""
-    gold = build_gold(spark, root)
+    gold = gold or build_gold(spark, root)
     if indicator_code is None or year is None:
         found = _most_reported(gold.facts, ["indicator_code", "year"])
         indicator_code, year = found if found else ("", 0)
@@ -96,23 +100,23 @@ def compare_countries(spark: SparkSession, root: str, indicator_code: str | None
 
 
 def country_snapshot(spark: SparkSession, root: str, year: int | None = None,
-                     country_codes: list[str] | None = None) -> DataFrame:
+                     country_codes: list[str] | None = None, gold: Gold | None = None) -> DataFrame:
     """Key indicators per country for one year (default: the most reported year)."""
-    gold = build_gold(spark, root)
+    gold = gold or build_gold(spark, root)
     if year is None:
         found = _most_reported(gold.facts, ["year"])
         year = int(found[0]) if found else 0
     return A.country_snapshot(gold.facts, gold.dim_indicators, int(year), country_codes)
 
 
-def replay_api_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def replay_api_requests(spark: SparkSession, root: str, out: str | None = None, gold: Gold | None = None) -> DataFrame:
     """Answer every logged request in one job; each route's rows go to their own table.
 
     Returns one row per request with the number of rows it got and, for list routes with
     valid paging, the filtered total.
     """
     t = Tables(spark, root)
-    gold = build_gold(spark, root)
+    gold = gold or build_gold(spark, root)
     req = t.api_requests
     out = out or work_dir(spark, "replay_api_requests")
     results = {

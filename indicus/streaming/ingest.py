@@ -1,54 +1,61 @@
 """Observation pages landed continuously into bronze rows.
 
-A series may fail on a page that arrives after its good pages, and a bronze append cannot
-be taken back. Each micro-batch therefore appends the records of its ok pages and the keys
-of any failed series to two tables (one folder per batch id, overwritten if the batch is
-replayed). Landed bronze rows are the valid records whose series has no failure on record.
+A series may fail on a page that arrives after its good pages. The landed table therefore keeps each
+record with the reason for its rejection, if any, and one row without a record for each failed series.
+A micro-batch rewrites only the buckets of its series, and replaying it changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from indicus import schemas
 from indicus.operators import ingest as I
 from indicus.operators import warehouse as W
-from indicus.session import work_dir
+from indicus.session import work_dir, written
+from indicus.sources.files import BucketedTable
 from indicus.streaming.common import run_available, table_stream
 
-SERIES = ["_series_country", "_series_indicator"]
+SERIES = ("_series_country", "_series_indicator")
+RECORD = ("request_id", "pos")
 
 
-def land_batch(out: str, batch: DataFrame, epoch: int, ingested_at, source: str) -> None:
-    classified = I.classify_observation_pages(batch)
-    failed = I.failed_series(classified.select("country_code", "indicator_code", "outcome"))
-    failed.select(F.col("country_code").alias("_series_country"), F.col("indicator_code").alias("_series_indicator")) \
-        .write.mode("overwrite").parquet(f"{out}/failed_series/batch={epoch}")
-    records = I.validate_observations(I.with_load_columns(I.normalize_observation_records(batch), ingested_at, source))
-    records.write.mode("overwrite").parquet(f"{out}/records/batch={epoch}")
+def landed_table(spark: SparkSession, base: str) -> BucketedTable:
+    schema = StructType([*schemas.BRONZE_OBSERVATIONS.fields, StructField("request_id", LongType()), StructField("pos", IntegerType()),
+                         *(StructField(name, StringType()) for name in ("reason", *SERIES))])
+    return BucketedTable(spark, base, schema, SERIES)
 
 
-def landed_rows(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """(bronze rows, rejects) from everything the stream has recorded so far."""
-    records = spark.read.parquet(f"{out}/records")
-    try:
-        failed = spark.read.parquet(f"{out}/failed_series").select(*SERIES).distinct()
-    except Exception:
-        failed = spark.createDataFrame([], "_series_country string, _series_indicator string")
-    flagged = records.join(failed.withColumn("_failed", F.lit(True)), SERIES, "left").withColumn(
-        "reason", F.when(F.col("_failed"), F.lit("failed_series")).otherwise(F.col("reason")))
-    landed = flagged.where(F.col("reason").isNull()).select(*I.BRONZE_OBS_COLUMNS)
-    rejects = flagged.where(F.col("reason").isNotNull()).select("request_id", "pos", *I.BRONZE_OBS_COLUMNS, "reason")
-    return landed, rejects
+def reject_failed_series(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored and new records, each once; those of a failed series are rejected."""
+    failed = F.bool_or(F.col("request_id").isNull()).over(Window.partitionBy(*SERIES))
+    rows = stored.unionByName(new).dropDuplicates([*SERIES, *RECORD])
+    return rows.withColumn("reason", F.when(failed, F.lit("failed_series")).otherwise(F.col("reason")))
+
+
+def land_batch(table: BucketedTable, batch: DataFrame, ingested_at: Column, source: str) -> None:
+    pages = I.classify_observation_pages(batch).select("country_code", "indicator_code", "outcome")
+    failed = I.failed_series(pages).select(F.col("country_code").alias(SERIES[0]), F.col("indicator_code").alias(SERIES[1]))
+    records = I.validate_observations(I.with_load_columns(I.normalize_observation_records(batch), ingested_at, source)).drop("valid")
+    table.merge(written(records.unionByName(failed, allowMissingColumns=True), "landed_batch"), reject_failed_series)
+
+
+def landed_rows(table: BucketedTable) -> tuple[DataFrame, DataFrame]:
+    """(bronze rows, rejects) of what the stream has landed so far."""
+    records = table.read().where(F.col("request_id").isNotNull())
+    return (records.where(F.col("reason").isNull()).select(*I.BRONZE_OBS_COLUMNS),
+            records.where(F.col("reason").isNotNull()).select(*RECORD, *I.BRONZE_OBS_COLUMNS, "reason"))
 
 
 def stream_ingest_observations(spark: SparkSession, root: str, out: str | None = None, source: str = I.OBS_SOURCE,
                                ingested_at: dt.datetime | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
-    out = out or work_dir(spark, "stream_ingest_observations")
-    ts = W.run_timestamp(ingested_at)
+    """Run the stream over the fetched pages and return the landed bronze rows."""
+    out, ts = out or work_dir(spark, "stream_ingest_observations"), W.run_timestamp(ingested_at)
+    table = landed_table(spark, f"{out}/landed")
     stream = table_stream(spark, root, "obs_pages", max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(lambda df, epoch: land_batch(out, df, epoch, ts, source)),
-                  f"{out}/checkpoint")
-    return landed_rows(spark, out)[0]
+    run_available(stream.writeStream.foreachBatch(lambda df, epoch: land_batch(table, df, ts, source)), f"{out}/checkpoint")
+    return landed_rows(table)[0]
