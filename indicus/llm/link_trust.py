@@ -1,7 +1,7 @@
 """URL filter: allow and block rules, and trust that spreads over links to hosts without a rule.
 
-Hosts whose pages are mostly allowed are trusted seeds; hosts whose pages are mostly blocked are
-distrusted ones. Personalised PageRank carries trust along links, since good hosts link to good ones,
+Hosts are seeds of trust by the share of their pages that rules allow, and of distrust by the share that
+rules block. Personalised PageRank carries trust along links, since good hosts link to good ones,
 and distrust against them, since a host that links to bad ones is suspect. A host with more distrust
 than trust is blocked.
 """
@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicus.session import work_dir
+from indicus.session import work_dir, written
 
 #: Parts that the pages of a host are dealt into for joins, as one host may have a third of all pages.
 SALTS = 32
@@ -45,14 +45,15 @@ def _join_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, rounds: int = 50) -> DataFrame:
-    """(kind, host, rank): personalised PageRank for every ``kind`` of ``seeds`` (kind, host, seed).
+    """(kind, host, rank, received): personalised PageRank for every ``kind`` of ``seeds`` (kind, host, seed),
+    and the part of it that came over links.
 
     ``edges`` (kind, source, target, share) hold the share of a source's links that go to a target.
     Every fifth round is written to shared storage; rounds end once what moves on is less than ``tolerance``.
     """
     spark, path = edges.sparkSession, work_dir(edges.sparkSession, "link_trust")
     start = F.col("seed") * (1 - damping)
-    rank = seeds.select("kind", "host", start.alias("rank"), start.alias("moved"))
+    rank = seeds.select("kind", "host", start.alias("rank"), F.lit(0.0).alias("received"), start.alias("moved"))
     for k in range(rounds + 1):
         if k % 5 == 0:
             rank.write.parquet(f"{path}/{k}")
@@ -62,9 +63,9 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance:
                 break
         # only what a host gained in the last round moves on
         sent = rank.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), F.lit(0.0).alias("rank"), (damping * F.col("moved") * F.col("share")).alias("moved"))
+            "kind", F.col("target").alias("host"), F.lit(0.0).alias("rank"), F.lit(0.0).alias("received"), (damping * F.col("moved") * F.col("share")).alias("moved"))
         rank = rank.withColumn("moved", F.lit(0.0)).unionAll(sent).groupBy("kind", "host").agg(
-            (F.sum("rank") + F.sum("moved")).alias("rank"), F.sum("moved").alias("moved"))
+            *[(F.sum(c) + F.sum("moved")).alias(c) for c in ("rank", "received")], F.sum("moved").alias("moved"))
     return rank.drop("moved")
 
 
@@ -74,8 +75,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", html:
     ``rules`` map ``host/path`` to a verdict. A rule fits its host and all subdomains if the url's path
     starts with the rule's; the longest rule wins, then the one with the longer host. A page without a
     rule gets its host's verdict from the link graph: ``block`` if the host has more distrust than
-    trust, else ``allow``, also for hosts without links and for null or malformed urls. Links count
-    once per page and host; null html has none. Repeated rows are judged alike. Columns named like
+    trust, else ``allow``, also for null or malformed urls. Besides what links bring, a host has the distrust
+    of its own blocked pages if they are the most of its pages, else the trust of its allowed ones. Links
+    count once per page and host; null html has none. Repeated rows are judged alike. Columns named like
     the new ones are replaced.
     """
     host, path = host_and_path(F.col(url))
@@ -89,8 +91,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", html:
     verdict = F.col("_rule.verdict")
     shares = ruled(pages.select("host", "path")).groupBy("host").agg(
         *[F.avg(F.when(verdict == v, 1.0).otherwise(0.0)).alias(v) for v in ("allow", "block")])
-    seeds = shares.select("host", F.when(F.col("allow") > 0.5, "trust").when(F.col("block") > 0.5, "distrust").alias("kind")).where("kind is not null")
-    sizes = seeds.groupBy("kind").agg((1 / F.count("*")).alias("seed"))
+    shares = written(shares.where("allow + block > 0"), "host_rules")
+    seeds = shares.select("host", F.lit("trust").alias("kind"), F.col("allow").alias("seed")).unionAll(
+        shares.select("host", F.lit("distrust"), "block")).where("seed > 0")
     target, _ = host_and_path(F.concat(F.lit("x:"), F.regexp_extract("link", "//.*", 0)))
     links = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all(html, F.lit(HREF), F.lit(1)))).alias("link"))
     links = links.select(F.col("host").alias("source"), target.alias("target")).where("source <> target and source <> '' and target <> ''")
@@ -101,7 +104,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", html:
         counts.select(F.lit("distrust"), F.col("target"), F.col("source"), "count"))
     totals = both.groupBy("kind", "source").agg(F.sum("count").alias("total"))
     edges = both.join(totals, ["kind", "source"]).select("kind", "source", "target", (F.col("count") / F.col("total")).alias("share"))
-    rank = spread(edges, seeds.join(sizes, "kind"))
+    own = F.when(F.coalesce(F.col("block") > 0.5, F.lit(False)), "distrust").otherwise("trust")
+    rank = spread(edges, seeds).join(shares, "host", "left").withColumn("rank", F.when(F.col("kind") == own, F.col("rank")).otherwise(F.col("received")))
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0))
     bad = rank.groupBy("host").agg((of("distrust") > of("trust")).alias("_bad")).where("_bad")
     return _join_hosts(ruled(pages), bad).withColumns({

@@ -73,6 +73,15 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert got == {"bad.net": "block", "good.com": "allow", "fan.org": "block", "fine.org": "allow", "far.org": "block", "lone.org": "allow"}
 
 
+def test_hosts_with_few_blocked_pages_spread_distrust(spark):
+    pages = spark.createDataFrame(
+        [("http://part.net/es/1", None)] + [(f"http://part.net/en/{i}", None) for i in range(3)] + [("http://fan.org/", '<a href="//part.net/">')],
+        "url string, html string")
+    got = {r.url: r.verdict for r in link_trust.judge_urls(pages, RULES).collect()}
+    assert got.pop("http://part.net/es/1") == got.pop("http://fan.org/") == "block"
+    assert set(got.values()) == {"allow"}  # its other pages aren't judged by the few
+
+
 def test_ranks_equal_power_iteration(spark):
     edges = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "c", 1.0), ("c", "a", 1.0), ("d", "c", 1.0)]
     frame = spark.createDataFrame([("t", *e) for e in edges], "kind string, source string, target string, share double")
