@@ -6,7 +6,9 @@ and distrust against them, since a host that links to bad ones is suspect. A hos
 than trust is blocked.
 """
 
+import math
 import string
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,22 +46,24 @@ def _join_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     return pages.join(hosts, ["host", "_salt"], "left").drop("_salt")
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, rounds: int = 50) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """(kind, host, rank, received): personalised PageRank for every ``kind`` of ``seeds`` (kind, host, seed),
     and the part of it that came over links.
 
     ``edges`` (kind, source, target, share) hold the share of a source's links that go to a target.
-    Every fifth round is written to shared storage; rounds end once what moves on is less than ``tolerance``.
+    Every fifth round is written to shared storage. Rounds end once nothing moves on, or at most the share
+    ``tolerance`` of every single seed, so that how far a seed reaches doesn't depend on the others.
     """
     spark, path = edges.sparkSession, work_dir(edges.sparkSession, "link_trust")
     start = F.col("seed") * (1 - damping)
     rank = seeds.select("kind", "host", start.alias("rank"), F.lit(0.0).alias("received"), start.alias("moved"))
-    for k in range(rounds + 1):
+    rounds = math.log(tolerance, damping)
+    for k in count():
         if k % 5 == 0:
             rank.write.parquet(f"{path}/{k}")
             rank = spark.read.parquet(f"{path}/{k}")
             moving = rank.withColumnRenamed("host", "source").join(edges, ["kind", "source"], "left_semi")
-            if k == rounds or (moving.agg(F.sum("moved")).first()[0] or 0) < tolerance:
+            if k >= rounds or moving.where("moved > 0").isEmpty():
                 break
         # only what a host gained in the last round moves on
         sent = rank.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).select(

@@ -82,6 +82,16 @@ def test_hosts_with_few_blocked_pages_spread_distrust(spark):
     assert set(got.values()) == {"allow"}  # its other pages aren't judged by the few
 
 
+def test_one_link_counts_among_many_seeds(spark):
+    pages = spark.createDataFrame([(f"http://n{i}.net/es/", None) for i in range(400)] + [("http://fan.org/", '<a href="//n7.net/">')], "url string, html string")
+    assert {r.verdict for r in link_trust.judge_urls(pages, RULES).collect()} == {"block"}
+    # one seed with a chain of links among many without links
+    edges = spark.createDataFrame([("t", f"c{i}", f"c{i + 1}", 1.0) for i in range(12)], "kind string, source string, target string, share double")
+    seeds = spark.createDataFrame([("t", f"c{-i}", 1 / 5000) for i in range(5000)], "kind string, host string, seed double")
+    got = {r.host: r["rank"] for r in link_trust.spread(edges, seeds).where("received > 0").collect()}
+    assert set(got) == {f"c{i}" for i in range(1, 13)} and abs(got["c12"] * 5000 - 0.15 * 0.85**12) < 1e-9
+
+
 def test_ranks_equal_power_iteration(spark):
     edges = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "c", 1.0), ("c", "a", 1.0), ("d", "c", 1.0)]
     frame = spark.createDataFrame([("t", *e) for e in edges], "kind string, source string, target string, share double")
