@@ -2,8 +2,8 @@
 
 A text's windows hold two shingles of five words and overlap by one. A window's MinHash values, one per
 band, are looked up among those of the templates' windows. A template of two or more shingles shares
-whole windows with its copies and is always found. One of a single shingle makes up at least half of
-the two windows around it, so all ``BANDS`` bands of both miss with a chance of 2 ** -(2 * BANDS).
+whole windows with its copies and is always found. One of a single shingle is either there as a whole or
+not at all, so it is looked up itself.
 """
 
 from collections.abc import Callable
@@ -34,10 +34,10 @@ def shingles(text: Column) -> Column:
 
 
 def _min_hashes(these: Column, i: Column) -> list[Column]:
-    """MinHash of each band for the window that starts at shingle ``i``; each band mixes the hashes its own way."""
-    first, second = F.get(these, i), F.get(these, i + 1)
-    seeds = [(0x9E3779B97F4A7C15 * (2 * b + 1)) % 2**63 for b in range(BANDS)]
-    return [F.least(first.bitwiseXOR(F.lit(s)), second.bitwiseXOR(F.lit(s))) for s in seeds]
+    """MinHash of each band for the window that starts at shingle ``i``; each band hashes the shingles anew."""
+    first = F.get(these, i)
+    second = F.coalesce(F.get(these, i + 1), first)
+    return [F.least(F.xxhash64(F.lit(b), first), F.xxhash64(F.lit(b), second)) for b in range(BANDS)]
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = LICENSES, containment: float = 0.8, text: str = "text",
@@ -51,18 +51,18 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = LICENSES, contain
     """
     spark = docs.sparkSession
     rows = spark.createDataFrame(list(templates.items()), "name string, text string").select("name", shingles(F.col("text")).alias("s"))
-    rows = rows.select("name", "s", F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(F.size("s") - 2, F.lit(0))),
-                                                         lambda i: F.array(*_min_hashes(F.col("s"), i)))).alias("keys"))
-    known = [(r["name"], r["s"], r["keys"]) for r in rows.collect()]
-    by_band = [sorted({k for _, _, keys in known for k in keys[b::BANDS]}) for b in range(BANDS)]
+    windows = F.when(F.size("s") > 1, F.sequence(F.lit(0), F.size("s") - 2)).otherwise(F.array().cast("array<int>"))
+    rows = rows.select("name", "s", F.flatten(F.transform(windows, lambda i: F.array(*_min_hashes(F.col("s"), i)))).alias("keys")).collect()
+    by_band = [sorted({k for r in rows for k in r["keys"][b::BANDS]}) for b in range(BANDS)]
 
     def scan(s: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: _any([
             value.isin(keys) for value, keys in zip(_min_hashes(s, i), by_band)]))
-        return F.when(F.size(s) > 0, _once(starts, lambda at: F.when(F.size(at) > 0, listed(s, at))))
+        return F.when(F.size(s) > 0, _once(starts, lambda at: listed(s, at)))
 
     def listed(s: Column, starts: Column) -> Column:
-        found = F.array(*[_best_place(s, starts, *template, containment) for template in known])
+        found = F.array(*[_best_place(s, starts, r["name"], r["s"], containment) if len(r["s"]) > 1 else _place(s, r["name"], r["s"][0])
+                          for r in rows])
         return F.transform(F.filter(found, lambda m: m.isNotNull()), lambda m: F.struct(
             m["license"].alias("license"), m["containment"].alias("containment"), (-m["before"]).alias("start")))
 
@@ -75,16 +75,25 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
 
 
-def _best_place(s: Column, starts: Column, name: str, own: list[int], keys: list[int], containment: float) -> Column:
-    """Where a template is contained best, among the windows that share a band with it; null if nowhere."""
+def _match(containment: Column, at: Column, name: str) -> Column:
+    return F.struct(containment.alias("containment"), (-at).alias("before"), F.lit(name).alias("license"))
+
+
+def _place(s: Column, name: str, own: int) -> Column:
+    """The first place of a template of one shingle; null if nowhere."""
+    at = F.array_position(s, F.lit(own)).cast("int")
+    return F.when(at > 0, _match(F.lit(1.0), at - 1, name))
+
+
+def _best_place(s: Column, starts: Column, name: str, own: list[int], containment: float) -> Column:
+    """Where a template is contained best, among the windows that hold one of its shingles; null if nowhere."""
     n, wanted = len(own), F.array(*map(F.lit, sorted(set(own))))
 
     def at(i: Column) -> Column:
         near = F.slice(s, F.greatest(i - n + 1, F.lit(0)) + 1, F.lit(2 * n))
-        share = F.size(F.array_intersect(wanted, near)) / F.size(wanted)
-        return F.struct(share.alias("containment"), (-i).alias("before"), F.lit(name).alias("license"))
+        return _match(F.size(F.array_intersect(wanted, near)) / F.size(wanted), i, name)
 
-    retrieved = F.filter(starts, lambda i: _any([value.isin(keys[b::BANDS]) for b, value in enumerate(_min_hashes(s, i))]))
+    retrieved = F.filter(starts, lambda i: F.arrays_overlap(wanted, F.slice(s, i + 1, 2)))
     return F.array_max(F.filter(F.transform(retrieved, at), lambda m: m["containment"] >= containment))
 
 

@@ -120,6 +120,20 @@ def test_licenses_are_found_whole_or_nearly(spark):
     assert [[round(m.containment, 2) for m in r.licenses] for r in license_scan.find_licenses(near, changed).collect()] == [[0.94], []]
 
 
+def test_notices_of_five_words_are_found_among_any_neighbours(spark):
+    # made-up words around the notice
+    docs = spark.range(3000).select(F.concat_ws(
+        " ", *[F.concat(F.lit(f"a{k}x"), "id") for k in range(5)], F.lit(license_scan.LICENSES["MIT"]), *[F.concat(F.lit(f"b{k}x"), "id") for k in range(5)]).alias("text"))
+    assert license_scan.find_licenses(docs).where("licenses.license = array('MIT') and licenses[0].start = 5").count() == 3000
+
+
+def test_bands_pick_shingles_independently(spark):
+    pairs = spark.range(2000).select(F.array(F.xxhash64("id"), F.xxhash64(F.col("id") + 5000)).alias("s"))
+    picks = pairs.select(F.array(*[low == F.xxhash64(F.lit(b), F.col("s")[0]) for b, low in enumerate(license_scan._min_hashes(F.col("s"), F.lit(0)))]).alias("p"))
+    alike = picks.where(F.size(F.array_distinct("p")) == 1).count()
+    assert alike < 50  # 2 ** -7 of them by chance
+
+
 def _word(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
