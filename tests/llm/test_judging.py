@@ -123,13 +123,29 @@ def test_licenses_are_found_whole_or_nearly(spark):
 def test_notices_of_five_words_are_found_among_any_neighbours(spark):
     # made-up words around the notice
     docs = spark.range(3000).select(F.concat_ws(
-        " ", *[F.concat(F.lit(f"a{k}x"), "id") for k in range(5)], F.lit(license_scan.LICENSES["MIT"]), *[F.concat(F.lit(f"b{k}x"), "id") for k in range(5)]).alias("text"))
+        " ", *[F.concat(F.lit(f"a{k}x"), "id") for k in range(5)], F.lit("Released under the MIT License"), *[F.concat(F.lit(f"b{k}x"), "id") for k in range(5)]).alias("text"))
     assert license_scan.find_licenses(docs).where("licenses.license = array('MIT') and licenses[0].start = 5").count() == 3000
 
 
+def test_short_notices_and_license_texts_are_found(spark):
+    isc, bsd, mit = (license_scan.LICENSES[k][-1] for k in ("ISC", "BSD", "MIT"))
+    gpl = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
+    cases = {
+        "All rights reserved.": ["All-Rights-Reserved"], "(c) A. All Rights\nReserved": ["All-Rights-Reserved"], "all rights": [],
+        f"Copyright A\n{isc}": ["ISC"], f"Copyright A. All rights reserved. {bsd} 3. Neither the name": ["All-Rights-Reserved", "BSD"],
+        f"MIT License\n{mit} THE SOFTWARE IS PROVIDED": ["MIT"], f"Released under the MIT License. {mit}": ["MIT"],
+        gpl.format(""): ["GPL"], gpl.format("Lesser "): ["LGPL"], gpl.format("Affero "): ["AGPL"],
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": ["GPL-3.0"], "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": ["LGPL-3.0"],
+    }
+    docs = spark.createDataFrame([(t,) for t in cases], "text string")
+    assert {r.text: sorted(m.license for m in r.licenses) for r in license_scan.find_licenses(docs).collect()} == cases
+    assert license_scan.find_licenses(docs, {"none": "..."}).where("size(licenses) > 0").count() == 0
+    assert license_scan.find_licenses(docs, {"short": "All rights"}).where("size(licenses) > 0").count() == 4
+
+
 def test_bands_pick_shingles_independently(spark):
     pairs = spark.range(2000).select(F.array(F.xxhash64("id"), F.xxhash64(F.col("id") + 5000)).alias("s"))
-    picks = pairs.select(F.array(*[low == F.xxhash64(F.lit(b), F.col("s")[0]) for b, low in enumerate(license_scan._min_hashes(F.col("s"), F.lit(0)))]).alias("p"))
+    picks = pairs.select(F.array(*[low == F.xxhash64(F.lit(b), F.col("s")[0]) for b, low in enumerate(license_scan._min_hashes(license_scan._mixed(F.col("s")), F.lit(0)))]).alias("p"))
     alike = picks.where(F.size(F.array_distinct("p")) == 1).count()
     assert alike < 50  # 2 ** -7 of them by chance
 
