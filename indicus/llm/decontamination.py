@@ -61,16 +61,21 @@ class Items:
 def suffix_array(tokens: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
     """``places`` sorted by the words that follow, ``depth`` words deep.
 
-    Each round sorts the places still tied by their next three words.
+    Each round sorts the places still tied by their next three words, or fewer if their numbers need more
+    bits than one key has.
     """
     padded = np.concatenate([tokens, np.full(depth + 3, -1)]) + 1
+    bits = max(int(padded.max()).bit_length(), 1)
+    step = min(3, 63 // bits)
     rank, order, tied = np.zeros(len(places), np.int64), np.arange(len(places)), np.arange(len(places))
-    for d in range(0, depth, 3):
+    for d in range(0, depth, step):
         if len(tied) < 2:
             break
         who = order[tied]
         at = places[who] + d
-        key = (padded[at] << 42) | (padded[at + 1] << 21) | padded[at + 2]
+        key = padded[at]
+        for k in range(1, step):
+            key = (key << bits) | padded[at + k]
         by = np.lexsort((key, rank[who]))
         who, key = who[by], key[by]
         order[tied] = who

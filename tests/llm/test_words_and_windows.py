@@ -112,3 +112,10 @@ def test_repeated_rows_keep_one_text(spark):
 
 def test_digest_of_no_item_is_that_of_an_empty_text(spark):
     assert spark.range(1).select(F.sha2(F.array_join(F.array().cast("array<string>"), ","), 256)).first()[0] == hashlib.sha256(b"").hexdigest()
+
+
+def test_suffixes_of_millions_of_distinct_words_are_sorted():
+    tokens = np.random.default_rng(3).choice([0, 1, 2**21 - 1, 2**21, 2**21 + 1, 5_000_000], 400)
+    order = decontamination.suffix_array(tokens, np.arange(len(tokens)), 12)
+    suffixes = [tokens[i : i + 12].tolist() for i in order]
+    assert suffixes == sorted(suffixes)
