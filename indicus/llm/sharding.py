@@ -13,6 +13,8 @@ from pyspark.sql.window import Window
 
 #: Rows of a bucket, as long as there are no more than BUCKETS of them.
 BUCKET_ROWS, BUCKETS = 1_000, 10_000
+#: The generator draws from fewer rows than this.
+DRAWN_FROM = 10**9
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[int]]:
@@ -33,16 +35,17 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[i
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """A hypergeometric number. For a billion rows or more, beyond the generator's range, it is
-    drawn from the normal distribution with the same mean and variance."""
-    if not n or not good:
-        return 0
-    total = good + bad
-    if total < 10**9:
-        return int(rng.hypergeometric(good, bad, n))
-    share = good / total
-    x = rng.normal(n * share, (n * share * (1 - share) * (total - n) / (total - 1)) ** 0.5)
-    return int(min(max(round(x), n - bad, 0), n, good))
+    """A hypergeometric number. From ``DRAWN_FROM`` rows on, beyond the generator's range, each row is first
+    taken by chance, so that somewhat more than ``n`` are, and ``n`` of those are drawn."""
+    drawn = 0
+    while n and good and good + bad >= DRAWN_FROM:
+        some = min(n, DRAWN_FROM // 2)
+        share, a, b = (some + 5 * some**0.5 + 10) / (good + bad), 0, 0
+        while not some <= a + b < DRAWN_FROM:
+            a, b = int(rng.binomial(good, share)), int(rng.binomial(bad, share))
+        x = int(rng.hypergeometric(a, b, some))
+        drawn, good, bad, n = drawn + x, good - x, bad - some + x, n - some
+    return drawn + (int(rng.hypergeometric(good, bad, n)) if n and good else 0)
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, keys: list[str], seed: int = 0) -> DataFrame:

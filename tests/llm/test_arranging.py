@@ -100,3 +100,12 @@ def test_attachments_leave_placeholders_in_order(spark):
     done = chat_format.format_conversations(turns).withColumn("text", chat_format.formatted(F.col("segments"))).first()
     assert done.text == r"<|turn|>user<|text|>see <\|image|><|image|> and <|audio|><|document|>!<|end|><|turn|>assistant<|text|><|end|>"
     assert [tuple(a) for a in done.attachments] == [("image", "a.png", 4), ("audio", "b.wav", 25), ("document", "c.pdf", 512)]
+
+
+def test_counts_from_billions_of_rows_are_hypergeometric():
+    rng = np.random.default_rng(5)
+    draws = np.array([sharding._draw(rng, 10**9, 9 * 10**9, 3) for _ in range(20_000)])
+    assert np.allclose(np.bincount(draws, minlength=4) / len(draws), [0.729, 0.243, 0.027, 0.001], atol=0.015)
+    large = np.array([sharding._draw(rng, 10**9, 3 * 10**9, 12 * 10**8) for _ in range(2_000)])
+    assert abs(large.mean() - 3 * 10**8) < 1500 and abs(large.std() / (12e8 * 0.25 * 0.75 * 0.7) ** 0.5 - 1) < 0.1
+    assert sharding._draw(rng, 2 * 10**9, 0, 7) == 7 and sharding._draw(rng, 0, 2 * 10**9, 7) == 0
