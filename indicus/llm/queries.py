@@ -1,10 +1,14 @@
 """The operators applied to whole tables of a data folder: ``(spark, folder) -> DataFrame``."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicus.llm import (
-    chat_format, decontamination, language_model, license_scan, link_trust, mixing, quality_rules, sharding, simhash_dedup, substring_dedup)
+    chat_format, conversation_repair, decontamination, language_model, license_scan, link_trust, mixing, quality_rules, sharding,
+    simhash_dedup, substring_dedup, token_files)
+from indicus.session import work_dir
 
 #: URL rules by host and path.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -92,3 +96,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the near-duplicates it belongs to."""
     classes = simhash_dedup.near_duplicate_classes(_table(spark, folder, "documents"))
     return classes.withColumn("fingerprint", hex_digits(F.col("fingerprint")))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with every conversation, the cheapest repair, and a digest of the repaired turns."""
+    done = conversation_repair.repair_conversations(turns, conversations)
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return done.select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+                       F.sha2(said, 256).alias("repaired_sha256"))
+
+
+def packed_token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the token ids of every document lie in packed files of the whole corpus, and a checksum of them.
+
+    ``tokenizer`` is a tokenizer's JSON file; by default a byte-level one in the folder TOKENIZER_DIR.
+    """
+    path = work_dir(spark, "token_files")
+    token_files.write_token_files(_table(spark, folder, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                                  path, end_id=2)
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
