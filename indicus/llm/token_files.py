@@ -25,12 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from indicus.llm.words import utf8
 
-#: Ids in a block. A file takes about FILE_BYTES of text, and more only for a document longer than that.
-BLOCK_IDS, FILE_BYTES = 1 << 16, 64 << 20
-#: Texts are tokenized in groups of this many bytes.
-GROUP_BYTES = 1 << 20
+#: Ids in a block, and about how many documents go into a file.
+BLOCK_IDS, FILE_DOCS = 1 << 16, 20_000
 KNOWN_PIECES = 2_000_000
 
 #: End of a file: mark, bits of an id, ids in a full block, and the numbers of ids, blocks and documents.
@@ -40,53 +37,68 @@ MARK = b"PACKIDS1"
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Each id in ``bits`` bits, lowest first."""
+    if bits % 8 == 0:
+        return ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : bits // 8].tobytes()
     planes = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
     return np.packbits(planes, bitorder="little").tobytes()
 
 
 def unpack(data: bytes, n: int, bits: int) -> np.ndarray:
-    planes = np.unpackbits(np.frombuffer(data, np.uint8), count=n * bits, bitorder="little").reshape(n, bits)
-    padded = np.zeros((n, 32), np.uint8)
-    padded[:, :bits] = planes
-    return np.packbits(padded, axis=1, bitorder="little").view("<u4").ravel()
+    planes, whole = np.frombuffer(data, np.uint8), bits % 8 == 0
+    if not whole:
+        planes = np.unpackbits(planes, count=n * bits, bitorder="little")
+    padded = np.zeros((n, 4 if whole else 32), np.uint8)
+    padded[:, : len(planes) // max(n, 1)] = planes.reshape(n, -1)
+    return (padded if whole else np.packbits(padded, axis=1, bitorder="little")).view("<u4").ravel()
+
+
+class _Pieces(dict):
+    """The ids of pieces of text by a byte-level tokenizer, each tokenized when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= KNOWN_PIECES:
+            self.clear()
+        if piece.isascii() and piece.lstrip(" ").isalpha():  # a word, with Ġ for the space before it
+            ids = [t.id for t in self.model.tokenize(piece.replace(" ", "Ġ"))]
+        else:
+            ids = [t.id for part, _ in self.split(piece) for t in self.model.tokenize(part)]
+        self[piece] = data = struct.pack(f"<{len(ids)}I", *ids)
+        return data
 
 
 class Encoder:
     """Token ids of texts by a tokenizer of the ``tokenizers`` library, given as JSON.
 
-    A byte-level tokenizer never joins a space before a word to what precedes it. Its texts are cut
-    there, and each distinct piece is tokenized once. Other tokenizers get whole texts. The names of
-    special tokens are ordinary text inside a text.
+    A byte-level tokenizer never joins a word with what precedes or follows it, except for one space before
+    it. So its texts are cut into words and the rest, and each distinct piece is tokenized once. Other
+    tokenizers get whole texts. The names of special tokens are ordinary text inside a text.
     """
 
-    CUT = re.compile(r" (?=\S)")
+    #: Words, marks at their ends, line breaks before a word, and anything else up to a single space.
+    PIECE = re.compile(r"(?s) ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?!\w)|[.,;:!?]+(?=[ \n])|\n(?=[A-Za-z])|.+?(?= \S)|.+")
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
         about = json.loads(description)
         before = about.get("pre_tokenizer") or {}
-        self.by_piece = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not about.get("normalizer")
-        self.known: dict[str, bytes] = {}
+        self.by_piece = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+                         and not about.get("normalizer") and all(t["special"] for t in about.get("added_tokens", [])))
+        self.pieces = _Pieces(self.tokenizer) if self.by_piece else None
 
     @property
     def largest_id(self) -> int:
         return max(self.tokenizer.get_vocab(True).values())
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self.known.get(piece)
-        if ids is None:
-            if len(self.known) >= KNOWN_PIECES:
-                self.known.clear()
-            model, parts = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + piece)
-            ids = self.known[piece] = np.array([t.id for part, _ in parts for t in model.tokenize(part)], "<u4").tobytes()
-        return ids
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [self.CUT.split(t) if self.by_piece else [t] for t in texts]
-        first = self.tokenizer.encode_batch_fast([p[0] for p in pieces], add_special_tokens=False)
-        return [np.frombuffer(np.array(e.ids, "<u4").tobytes() + b"".join(map(self._piece, p[1:])), "<u4")
-                for e, p in zip(first, pieces)]
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        if self.by_piece:
+            return b"".join(map(self.pieces.__getitem__, self.PIECE.findall(text)))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 class _Writer:
@@ -163,7 +175,7 @@ class TokenFile:
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int, doc_id: str = "doc_id", text: str = "text",
-                      file_bytes: int = FILE_BYTES, block_ids: int = BLOCK_IDS) -> None:
+                      file_docs: int = FILE_DOCS, block_ids: int = BLOCK_IDS) -> None:
     """Tokenize every text of ``docs`` and write the ids into ``folder``, which must be new and shared.
 
     ``tokenizer`` is the path of a tokenizer's JSON file, which only the calling process reads. Each
@@ -173,8 +185,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
     """
     with open(tokenizer, encoding="utf-8") as file:
         description = file.read()
-    bits = max(Encoder(description).largest_id, end_id).bit_length()
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    bits, end = max(Encoder(description).largest_id, end_id).bit_length(), struct.pack("<I", end_id)
     folder = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,16 +196,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
                 system, at = fs.FileSystem.from_uri(name)
                 system.create_dir(at.rpartition("/")[0])
                 encoder, out = Encoder(description), _Writer(system.open_output_stream(at), bits, block_ids)
-            ids, texts = batch.column(0).to_pylist(), utf8(batch.column(1))
-            at = 0
-            while at < len(ids):
-                stop, n = at, 0
-                while stop < len(ids) and (n == 0 or n + len(texts[stop]) <= GROUP_BYTES):
-                    n += len(texts[stop]) + 1
-                    stop += 1
-                for doc, found in zip(ids[at:stop], encoder.encode([t.decode() for t in texts[at:stop]])):
-                    out.add(doc, np.append(found, np.uint32(end_id)))
-                at = stop
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                out.add(doc, np.frombuffer(encoder.encode(text or "") + end, "<u4"))
         if out is not None:
             out.close()
             row = [TaskContext.get().partitionId()], [name], [len(out.docs)], [out.n_ids]
@@ -202,7 +205,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
                                   names=["number", "path", "n_docs", "n_ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    in_order = rows.repartitionByRange(size // file_bytes + 1, "id", "text").sortWithinPartitions("id", "text")
+    in_order = rows.repartitionByRange(docs.count() // file_docs + 1, "id", "text").sortWithinPartitions("id", "text")
     in_order.mapInArrow(write, "number int, path string, n_docs long, n_ids long").write.parquet(f"{folder}/files")
 
 

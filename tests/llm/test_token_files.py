@@ -11,7 +11,8 @@ from indicus.session import work_dir
 
 from .texts import corpus
 
-ODD = ["a  b", "a   b ", " lead", "x\n y", "x \n  y", "it's  I'll", "été 日本 語", "tab\t b", "a b  c", "\x1c d", "<|endoftext|> z", "1 2 34  5"]
+ODD = ["a  b", "a   b ", " lead", "x\n y", "x \n  y", "it's  I'll", "été 日本 語", "tab\t b", "a b  c", "\x1c d", "<|endoftext|> z", "1 2 34  5", "a.\nB c;\n\nD", "őabc abcő ab12 a_b e\u0301a ²x x²",
+       "don't!?\n x", ".,;", "a.\x1c b", "word.\u00a0next\u2003x", "\n", "\nA", "a\n", "a \nb", "ſ K"]
 
 
 def tokenizer_path(name="byte_bpe_50k.json"):
@@ -38,7 +39,7 @@ def test_files_hold_the_ids_of_whole_texts_in_order(spark, name):
         expected.append((doc, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
     folder = work_dir(spark, "test_token_files")
-    token_files.write_token_files(docs, tokenizer_path(name), folder, end_id=2, file_bytes=5000, block_ids=100)
+    token_files.write_token_files(docs, tokenizer_path(name), folder, end_id=2, file_docs=20, block_ids=100)
     got = token_files.read_documents(spark, folder).orderBy("start").collect()
     assert [tuple(r) for r in got] == expected
 
