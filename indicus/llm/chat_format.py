@@ -34,10 +34,19 @@ def text_parts(text: Column) -> Column:
                             F.lit(None).cast("long").alias("size")))
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the text. A part of an unknown or null kind counts as text."""
-    return F.when(part["kind"].isin(*SIZE_PER_TOKEN), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(
-        escape(F.coalesce(part["text"], F.lit(""))))
+def _visit(parts: Column) -> Column:
+    """What the parts leave in the text. A part of an unknown or null kind counts as text.
+
+    Neighbouring texts are joined before they are escaped, as a control string may begin in one and end in the next.
+    """
+    state = lambda done, said: F.struct(done.alias("done"), said.alias("said"))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(so_far["done"], escape(so_far["said"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.when(part["kind"].isin(*SIZE_PER_TOKEN), state(placeholder, F.lit(""))).otherwise(
+            state(so_far["done"], F.concat(so_far["said"], F.coalesce(part["text"], F.lit("")))))
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), visit, lambda end: F.concat(end["done"], escape(end["said"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -60,7 +69,7 @@ def format_conversations(turns: DataFrame, parts: str = "parts", trained_role: s
     content = F.coalesce(F.col(parts), F.array().cast(f"array<{PART}>"))
     turn = F.struct(
         F.col("turn"), F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(content, _visit), "").alias("text"),
+        _visit(content).alias("text"),
         F.transform(F.filter(content, lambda p: p["kind"].isin(*SIZE_PER_TOKEN)), _attachment).alias("attachments"))
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
     in_order = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))

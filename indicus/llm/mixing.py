@@ -131,7 +131,7 @@ class Mix:
         path = work_dir(spark, "mixing")
         docs.select(row.alias("row"), F.col(source).cast("string").alias("_name"), key.alias("_id"), size.alias("_size")).write.parquet(path)
         docs = spark.read.parquet(path)
-        self.text, self.block_words = text, block_words
+        self.text, self.block_words, self.columns = text, block_words, keep
         sizes = {r[0]: r[1] for r in docs.groupBy("_name").agg(F.sum("_size")).collect()}
         self.sources = plan_sources(sizes, weights, most_passes, block_words)
         self.docs = _packed(docs.withColumnRenamed("_name", "_origin"), self.sources, "_origin", [F.col("_id")], seed)
@@ -168,11 +168,20 @@ class Mix:
         """The mixed corpus with the columns kept: one row for each slot and each document in its block,
         with the document's words in that block as text. A document inside one block keeps its exact
         text. ``n_chars`` names a column for the length of the text, if there is one."""
-        pieces = F.regexp_extract_all(F.col("row")[self.text], F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
-        cut = F.array_join(F.slice(pieces, F.col("_from").cast("int") + 1, (F.col("_to") - F.col("_from")).cast("int")), "")
-        text = F.when(F.col("_to") - F.col("_from") == F.col("_size"), F.col("row")[self.text]).otherwise(cut)
-        rows = self._blocks().select("_source", "block", F.col("row").withField(self.text, text).alias("row"))
-        out = rows.join(self.slots, ["_source", "block"]).select("row.*")
+        n, text, first = self.block_words, F.col("row")[self.text], F.pmod("_start", F.lit(self.block_words)).cast("int")
+        words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
+        # the text is cut once for all of its blocks, and the rows of the blocks don't carry it along
+        cuts = F.sequence(F.lit(0), F.floor((first + F.col("_size") - 1) / n).cast("int"))
+        piece = lambda w, k: F.array_join(F.slice(w, F.greatest(k * n - first, F.lit(0)) + 1, F.when(k == 0, n - first).otherwise(n)), "")
+        texts = F.when(first + F.col("_size") <= n, F.array(text)).otherwise(
+            F.transform(F.array(words), lambda w: F.transform(cuts, lambda k: piece(w, k)))[0])
+        others = [c for c in self.columns if c != self.text]
+        rows = self.docs.where("_size > 0").select(
+            "_source", F.floor(F.col("_start") / n).alias("_first"), F.struct(F.lit(0), *[F.col("row")[c].alias(c) for c in others]).alias("row"),
+            F.posexplode(texts).alias("_k", "_text"))
+        rows = rows.withColumn("block", F.col("_first") + F.col("_k"))
+        out = rows.join(self.slots, ["_source", "block"]).select(
+            *[F.col("_text").alias(c) if c == self.text else F.col("row")[c].alias(c) for c in self.columns])
         if n_chars in out.columns:
             out = out.withColumn(n_chars, F.length(self.text).cast(out.schema[n_chars].dataType))
         return out

@@ -75,7 +75,8 @@ RULES: dict[str, Callable[[Text], bool]] = {
     "repeated passages": lambda t: 100 * t.n_repeat_words > 20 * t.n_words,
     "repeated lines": lambda t: 10 * t.n_dup_lines > 3 * len(t.lines),
     "symbols": lambda t: 10 * t.n_symbols > 3 * t.n_words,
-    "capitals": lambda t: t.count(UPPER) > 2 * t.count(LOWER),
+    # in a text of another script, a few Latin capitals say nothing
+    "capitals": lambda t: t.count(UPPER) > max(2 * t.count(LOWER), t.word_chars // 2),
 }
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-
 #: Ids in a block, and about how many documents go into a file.
 BLOCK_IDS, FILE_DOCS = 1 << 16, 20_000
 KNOWN_PIECES = 2_000_000

@@ -32,6 +32,13 @@ def test_measures_and_verdicts_equal_plain_counts(spark):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_a_latin_capital_does_not_spoil_a_text_in_another_script(spark):
+    texts = ["これ は 長い 日本語 の 文章 で A と いう 文字 を 含む もの です", "Это длинный русский текст про витамин A и про другие очень полезные вещи",
+             "THIS TEXT SHOUTS AT ITS READERS FROM THE FIRST WORD TO THE VERY LAST ONE", "one two three four five six seven eight nine ten eleven"]
+    judged = quality_rules.judge(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.quality.rejected_by for r in judged] == [None, None, "capitals", None]
+
+
 def test_rules_run_by_rejections_per_cost(spark):
     def slow(answer):
         return lambda t: (sum(range(200_000)) >= 0) and answer
