@@ -1,11 +1,8 @@
-"""Indicator and document search: substring, exact and approximate vector similarity, merge.
+"""Indicator and document search: substring, exact vector similarity, merge.
 
 Vector search scores every (query, candidate) pair, so both sides are cut into blocks of bounded
 size and each pair of blocks is one group: a matrix product and a top-k per query. Only those
 partial lists are shuffled again, for a final window per query. No vector passes through the driver.
-
-Approximate search runs the same way over compact codes of the candidates, four bits per dimension
-instead of 32, and scores only each query's shortlist exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from indicus.functions.patterns import contains_like, like_regex
-from indicus.functions.vectors import cosine_similarity, is_zero, norm
+from indicus.functions.vectors import is_zero
 
 INDICATOR_REF = "economic_indicator"
 CHUNK_REF = "report_chunk"
@@ -28,7 +25,6 @@ LEXICAL_CAP = 50
 SEMANTIC_CAP = 10
 MAX_QUERY_CHARS = 500
 QUERY_ROWS, CANDIDATE_ROWS = 2_000, 10_000  # of a block
-SHORTLIST = 2  # times k
 QUERY_BLOCK = 512
 
 
@@ -105,30 +101,9 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
         return m / n[:, None]
 
 
-def compact_codes(vec: str):
-    """Four bits per dimension: each value relative to the vector's largest, in steps of a seventh."""
-
-    @F.pandas_udf("binary")
-    def encode(vectors: pd.Series) -> pd.Series:
-        if vectors.empty:
-            return pd.Series([], dtype=object)
-        m = np.stack(vectors.to_numpy()).astype(np.float64)
-        top = np.abs(m).max(axis=1, keepdims=True)
-        steps = (np.rint(7 * m / np.where(top > 0, top, 1)) + 8).astype(np.uint8)
-        if steps.shape[1] % 2:
-            steps = np.pad(steps, ((0, 0), (0, 1)), constant_values=8)
-        return pd.Series([row.tobytes() for row in steps[:, ::2] << 4 | steps[:, 1::2]])
-
-    return encode(vec)
-
-
 def _matrix(column: pd.Series) -> np.ndarray:
-    """Vectors or their compact codes as rows."""
-    values = column.to_numpy()
-    if isinstance(values[0], (bytes, bytearray)):
-        codes = np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1)
-        return np.stack([codes >> 4, codes & 15], axis=2).reshape(len(values), -1).astype(np.float64) - 8
-    return np.stack(values).astype(np.float64)
+    """Vectors as rows."""
+    return np.stack(column.to_numpy()).astype(np.float64)
 
 
 def _merge_topk(frame: pd.DataFrame, k: int, group_key: bool) -> pd.DataFrame:
@@ -211,7 +186,7 @@ def exact_topk(queries: DataFrame, query_key: str, query_vec: str, candidates: D
 
     Ties go to the smaller candidate key (group key when grouping). Returns
     ``query_key, rank, group_key, cand_key, similarity`` with keys named as the inputs.
-    Zero-length query vectors score nothing. Candidates may be given as compact codes.
+    Zero-length query vectors score nothing.
     With ``decimals``, similarities are rounded before they are compared.
     """
     key_type = queries.schema[query_key].dataType
@@ -230,13 +205,11 @@ def exact_topk(queries: DataFrame, query_key: str, query_vec: str, candidates: D
     offered = offered.withColumn("_cb", c_block).withColumn("_qb", every(n_q))
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        none = pd.DataFrame({f.name: [] for f in out_schema})
+        none = pd.DataFrame(columns=out_schema.names, dtype=object)
         if left.empty or right.empty:
             return none
         mat = _unit_rows(_matrix(left["_qv"]))
         keep = np.isfinite(mat).all(axis=1)
-        if mat.shape[1] % 2 and isinstance(right["embedding"].iloc[0], (bytes, bytearray)):
-            mat = np.pad(mat, ((0, 0), (0, 1)))
         return next(_score_partition(iter([right]), left["_qk"].to_numpy()[keep], mat[keep], k, cand_key, group_col,
                                      exclude_self, decimals), none)
 
@@ -276,61 +249,6 @@ def similar_indicators(vectors: DataFrame, indicators: DataFrame, k: int = 10) -
                       F.col("cand_key").alias("similar_code"), "similarity")
 
 
-def document_vectors(vectors: DataFrame, chunks: DataFrame) -> DataFrame:
-    """One vector per document: the mean direction of its chunk vectors, without zero vectors."""
-    cands = chunk_candidates(vectors, chunks).select("doc_id", F.posexplode("embedding").alias("i", "x"), norm("embedding").alias("n"))
-    means = cands.where("n > 0").groupBy("doc_id", "i").agg(F.avg(F.col("x") / F.col("n")).alias("x"))
-    return means.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v")).select(
-        "doc_id", F.col("v.x").cast("array<float>").alias("embedding"))
-
-
-def similar_documents(vectors: DataFrame, chunks: DataFrame, k: int = 10) -> DataFrame:
-    """For each document, the k most similar other documents by mean chunk vector, from shortlists."""
-    docs = document_vectors(vectors, chunks)
-    top = approximate_topk(docs, "doc_id", "embedding", docs, "doc_id", "embedding", k, exclude_self=True)
-    return top.select(F.col("query_key").alias("doc_id"), "rank", F.col("cand_key").alias("similar_doc_id"),
-                      "similarity")
-
-
-# ---------------------------------------------------------------------------------------------
-# Approximate search: a shortlist by compact codes, scored exactly
-# ---------------------------------------------------------------------------------------------
-
-def approximate_topk(queries: DataFrame, query_key: str, query_vec: str, candidates: DataFrame, cand_key: str,
-                     cand_vec: str, k: int, group_col: str | None = None, exclude_self: bool = False,
-                     shortlist: int = SHORTLIST) -> DataFrame:
-    """Top-k by exact similarity among each query's ``shortlist * k`` best candidates by compact code."""
-    codes = candidates.withColumn("_code", compact_codes(cand_vec))
-    short = exact_topk(queries, query_key, query_vec, codes, cand_key, "_code", shortlist * k, group_col, exclude_self)
-    qv = queries.select(F.col(query_key).alias("query_key"), F.col(query_vec).alias("_qv"))
-    cv = candidates.select(F.col(cand_key).alias("cand_key"), F.col(cand_vec).alias("_cv"))
-    scored = short.drop("similarity", "rank").join(qv, "query_key").join(cv, "cand_key").withColumn(
-        "similarity", cosine_similarity("_qv", "_cv")).drop("_qv", "_cv")
-    w = Window.partitionBy("query_key").orderBy(F.col("similarity").desc(), F.col("group_key"))
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
-def approximate_semantic_search(requests: DataFrame, vectors: DataFrame, indicators: DataFrame,
-                                k: int = SEMANTIC_CAP) -> DataFrame:
-    """Near-top similar indicators per query vector, scoring only shortlists exactly."""
-    cands = indicator_candidates(vectors, indicators)
-    top = approximate_topk(vector_requests(requests), "request_id", "q_vector", cands, "indicator_code", "embedding", k)
-    cat = indicators.select("indicator_code", "indicator_name", "category")
-    return top.join(cat, top["cand_key"] == cat["indicator_code"]).select(
-        F.col("query_key").alias("request_id"), "rank", "indicator_code", "indicator_name", "category", "similarity"
-    )
-
-
-def approximate_document_search(requests: DataFrame, vectors: DataFrame, chunks: DataFrame,
-                                k: int = SEMANTIC_CAP) -> DataFrame:
-    """Near-best documents per query vector, scoring only shortlists exactly."""
-    cands = chunk_candidates(vectors, chunks)
-    top = approximate_topk(vector_requests(requests), "request_id", "q_vector", cands, "chunk_id", "embedding", k,
-                           group_col="doc_id")
-    return top.select(F.col("query_key").alias("request_id"), "rank", F.col("group_key").alias("doc_id"),
-                      F.col("cand_key").alias("chunk_id"), "similarity")
-
-
 # ---------------------------------------------------------------------------------------------
 # Hybrid search
 # ---------------------------------------------------------------------------------------------
