@@ -30,11 +30,12 @@ def extract_entities(spark: SparkSession, root: str) -> DataFrame:
 def _retrieve(spark: SparkSession, root: str, questions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Entities, found indicators and observations of ``questions``.
 
-    Search texts are matched once and stored; only the series that are asked for are settled.
+    Each step that later ones use is stored; only the series that are asked for are settled.
     """
-    entities = R.question_entities(questions)
+    entities = written(R.question_entities(questions), "question_entities")
     catalogue = W.dim_indicators(Tables(spark, root).indicator_seed)
-    found = R.question_indicators(entities, catalogue, written(R.text_matches(entities, catalogue), "text_matches"))
+    matches = written(R.text_matches(entities, catalogue), "text_matches")
+    found = written(R.question_indicators(entities, catalogue, matches), "question_indicators")
     series = R.question_series(entities, found).select("country_code", "indicator_code").distinct()
     return entities, found, R.question_observations(entities, found, build_gold(spark, root, series=series).facts)
 

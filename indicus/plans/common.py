@@ -29,12 +29,15 @@ class Gold:
         return {"silver_observations": self.silver, **self.tables()}
 
 
-def build_gold(spark: SparkSession, root: str, loaded_at: dt.datetime | None = None, series: DataFrame | None = None) -> Gold:
-    """The gold tables; with ``series`` (country_code, indicator_code) only of those observations."""
+def build_gold(spark: SparkSession, root: str, loaded_at: dt.datetime | None = None, series: DataFrame | None = None,
+               silver: DataFrame | None = None) -> Gold:
+    """The gold tables; with ``series`` (country_code, indicator_code) only of those observations, and
+    with ``silver`` from observations that are settled already."""
     t = Tables(spark, root)
     ts = W.run_timestamp(loaded_at)
-    cleaned = W.clean_observations(t.observations)
-    silver = W.settle(cleaned if series is None else cleaned.join(series, ["country_code", "indicator_code"], "left_semi"))
+    if silver is None:
+        cleaned = W.clean_observations(t.observations)
+        silver = W.settle(cleaned if series is None else cleaned.join(series, ["country_code", "indicator_code"], "left_semi"))
     dc, di, dd = W.dim_countries(t.country_seed), W.dim_indicators(t.indicator_seed), W.dim_dates(spark)
     rows = W.fact_rows(silver, dc, di, dd)
     fact = rows.select("indicator_key", "country_key", "date_key", "value", "source", ts.alias("loaded_at"))

@@ -15,9 +15,10 @@ from indicus.operators import text as TX
 from indicus.operators import warehouse as W
 from indicus.operators.search import CHUNK_REF
 from indicus.plans.embed import embed_pending, vector_store
-from indicus.session import work_dir
-from indicus.sources import remote
+from indicus.session import work_dir, written
+from indicus.sources import document_stream, remote
 from indicus.sources.files import VersionedTable, write_table
+from indicus.streaming.common import run_available
 from indicus.tables import Tables
 
 
@@ -28,18 +29,22 @@ def ingest_plan(spark: SparkSession, root: str, country_codes: list[str] | None
 
 
 def fetch_observation_pages(spark: SparkSession, root: str, transport_factory, start_year: int | None = None,
-                            end_year: int | None = None) -> DataFrame:
-    """Fetch every page of each series that is not complete yet."""
-    return remote.fetch_observation_pages(unfinished_series(spark, root), transport_factory, start_year, end_year,
-                                          concurrent_tasks=spark.sparkContext.defaultParallelism)
-
-
-def fetch_document_pages(spark: SparkSession, root: str, transport_factory, topic: str | None = None,
-                         start_date: str | None = None, end_date: str | None = None, max_pages: int | None = None) -> DataFrame:
-    """Page through the document metadata of every country."""
-    countries = Tables(spark, root).country_seed.select("country_code")
-    return remote.fetch_document_pages(countries, transport_factory, topic, start_date, end_date, max_pages,
-                                       concurrent_tasks=spark.sparkContext.defaultParallelism)
+                            end_year: int | None = None, total_rate: float = 10.0) -> DataFrame:
+    """Fetch every page of each series that is not complete yet, once; returns the stored pages."""
+    pages = remote.fetch_observation_pages(unfinished_series(spark, root), transport_factory, start_year, end_year, total_rate,
+                                           spark.sparkContext.defaultParallelism)
+    return written(pages, "fetch_observation_pages")
+
+
+def fetch_document_pages(spark: SparkSession, root: str, transport_factory, out: str | None = None,
+                         query: document_stream.Query = document_stream.Query(), total_rate: float = 10.0) -> DataFrame:
+    """Page through the document metadata of every country; returns all pages landed in ``out``. A later run
+    with the same ``out`` fetches only what was added since."""
+    out = out or work_dir(spark, "fetch_document_pages")
+    countries = [r[0] for r in Tables(spark, root).country_seed.select("country_code").orderBy("country_code").collect()]
+    pages = document_stream.read_document_stream(spark, countries, transport_factory, query, total_rate)
+    run_available(pages.writeStream.format("parquet").option("path", f"{out}/pages"), f"{out}/checkpoint")
+    return spark.read.schema(remote.FETCHED_DOC_PAGE).parquet(f"{out}/pages")
 
 
 def unfinished_series(spark: SparkSession, root: str) -> DataFrame:

@@ -116,8 +116,8 @@ def replay_api_requests(spark: SparkSession, root: str, out: str | None = None,
     valid paging, the filtered total.
     """
     t = Tables(spark, root)
-    gold = gold or build_gold(spark, root)
     req = t.api_requests
+    gold = gold or build_gold(spark, root, series=S.requested_series(req))
     out = out or work_dir(spark, "replay_api_requests")
     results = {
         "timeseries": S.timeseries(req, gold.facts),

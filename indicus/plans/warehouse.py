@@ -76,14 +76,18 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, out: str | None = None, raise_on_failure: bool = True) -> DataFrame:
-    """All 27 checks with pass flags, over one stored copy of the tables. The report is written before
-    a failed check raises ``QualityCheckFailed``, which stops an export that follows."""
+    """All 27 checks with pass flags, over one stored copy of the silver and fact tables. The report is written
+    before a failed check raises ``QualityCheckFailed``, which stops an export that follows."""
     out = out or work_dir(spark, "quality_report")
-    stored = {}
-    for name, table in build_gold(spark, root).check_tables().items():
-        table.write.mode("overwrite").parquet(f"{out}/{name}")
-        stored[name] = spark.read.parquet(f"{out}/{name}")
-    return Q.gate(Q.quality_report(stored), f"{out}/report", raise_on_failure)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    silver = stored(W.dedupe_observations(Tables(spark, root).observations), "silver_observations")
+    tables = build_gold(spark, root, silver=silver).check_tables()
+    tables["fact_economic_indicators"] = stored(tables["fact_economic_indicators"], "fact_economic_indicators")
+    return Q.gate(Q.quality_report(tables), f"{out}/report", raise_on_failure)
 
 
 def future_year_check(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 RETRY_DELAYS = (1.0, 2.0, 4.0)
 OBS_PER_PAGE = 50
 DOC_ROWS = 100
+PAGES_PER_BATCH = 200
 
 FETCHED_OBS_PAGE = StructType([
     StructField("country_code", StringType()), StructField("indicator_code", StringType()),
@@ -108,24 +109,25 @@ def fetch_series(transport, country: str, indicator: str, start_year: int | None
     return out
 
 
-def fetch_documents(transport, country: str, topic: str | None = None, start_date: str | None = None,
-                    end_date: str | None = None, max_pages: int | None = None, limiter: RateLimiter | None = None,
-                    sleep=time.sleep) -> list[tuple]:
-    """Document metadata pages of one country by offset; stops on an empty page, at ``total``
-    or after ``max_pages`` pages."""
+def document_params(country: str, topic: str | None = None, start_date: str | None = None, end_date: str | None = None) -> dict:
+    """The request for a country's documents, without its offset."""
     params = {"format": "json", "rows": DOC_ROWS, "count_exact": country,
               "fl": "id,display_title,docdt,docty,pdfurl,txturl,count,theme,lang,abstract,docna"}
-    if topic:
-        params["teratopic_exact"] = topic
-    if start_date:
-        params["strdate"] = start_date
-    if end_date:
-        params["enddate"] = end_date
-    out, offset, fetched = [], 0, 0
-    while max_pages is None or fetched < max_pages:
-        status, body, error = get_with_retries(transport, "documents", {**params, "os": offset}, limiter, sleep=sleep)
+    filters = {"teratopic_exact": topic, "strdate": start_date, "enddate": end_date}
+    return params | {k: v for k, v in filters.items() if v}
+
+
+def fetch_documents(transport, country: str, topic: str | None = None, start_date: str | None = None,
+                    end_date: str | None = None, max_pages: int | None = None, limiter: RateLimiter | None = None,
+                    sleep=time.sleep, start: int = 0, stop: int | None = None) -> list[tuple]:
+    """Document metadata pages of one country from offset ``start``. Ends after an empty or failed page, at
+    ``total`` or ``stop``, or after ``max_pages`` pages."""
+    params = document_params(country, topic, start_date, end_date)
+    out, offset = [], start
+    while max_pages is None or len(out) < max_pages:
+        rows = DOC_ROWS if stop is None else min(DOC_ROWS, stop - offset)
+        status, body, error = get_with_retries(transport, "documents", {**params, "rows": rows, "os": offset}, limiter, sleep=sleep)
         out.append((country, offset, status, _now(), body, error))
-        fetched += 1
         if status != 200 or body is None:
             break
         try:
@@ -134,36 +136,30 @@ def fetch_documents(transport, country: str, topic: str | None = None, start_dat
             total = int(doc.get("total") or 0)
         except (ValueError, TypeError, KeyError, AttributeError):
             break
-        offset += DOC_ROWS
-        if n == 0 or offset >= total:
+        offset += rows
+        if n == 0 or offset >= (total if stop is None else min(total, stop)):
             break
     return out
 
 
 def fetch_observation_pages(plan: DataFrame, transport_factory: Callable[[], object], start_year: int | None = None,
                             end_year: int | None = None, total_rate: float = 10.0, concurrent_tasks: int = 1) -> DataFrame:
-    """Raw pages of every planned (country_code, indicator_code) series, fetched on executors."""
+    """Raw pages of every planned (country_code, indicator_code) series, fetched on executors.
+
+    A series that fails leaves a row with its error, and the others whole. Store the result before using it
+    more than once, as each use fetches again.
+    """
     per_task = total_rate / max(1, concurrent_tasks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport, limiter = transport_factory(), RateLimiter(per_task)
+        pages: list[tuple] = []
         for pdf in batches:
             for c, i in zip(pdf["country_code"], pdf["indicator_code"]):
-                yield pd.DataFrame(fetch_series(transport, c, i, start_year, end_year, limiter), columns=FETCHED_OBS_PAGE.fieldNames())
+                pages += fetch_series(transport, c, i, start_year, end_year, limiter)
+                if len(pages) >= PAGES_PER_BATCH:
+                    yield pd.DataFrame(pages, columns=FETCHED_OBS_PAGE.fieldNames())
+                    pages = []
+        yield pd.DataFrame(pages, columns=FETCHED_OBS_PAGE.fieldNames())
 
     return plan.select("country_code", "indicator_code").repartition(concurrent_tasks).mapInPandas(run, FETCHED_OBS_PAGE)
-
-
-def fetch_document_pages(countries: DataFrame, transport_factory: Callable[[], object], topic: str | None = None,
-                         start_date: str | None = None, end_date: str | None = None, max_pages: int | None = 1,
-                         total_rate: float = 10.0, concurrent_tasks: int = 1) -> DataFrame:
-    """Raw document metadata pages of every country, fetched on executors."""
-    per_task = total_rate / max(1, concurrent_tasks)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport, limiter = transport_factory(), RateLimiter(per_task)
-        for pdf in batches:
-            for c in pdf["country_code"]:
-                yield pd.DataFrame(fetch_documents(transport, c, topic, start_date, end_date, max_pages, limiter), columns=FETCHED_DOC_PAGE.fieldNames())
-
-    return countries.select("country_code").repartition(concurrent_tasks).mapInPandas(run, FETCHED_DOC_PAGE)

@@ -1,27 +1,44 @@
-"""Chunks embedded as they land; the store is checked before each batch, so a chunk that
-is repeated, or replayed after a restart, is never embedded twice."""
+"""Chunks embedded as they land, each once; a later row of a chunk that the batch job would choose
+instead replaces the earlier one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicus import schemas
 from indicus.models import HashingEmbedder
 from indicus.operators import embeddings as E
+from indicus.operators.text import distinct_chunks
 from indicus.plans.embed import merge_into_store, vector_store
 from indicus.session import work_dir
+from indicus.sources.files import BucketedTable
 from indicus.streaming.common import path_exists, run_available, table_stream
 
 
-def embed_batch(out: str, table, batch: DataFrame, epoch: int, embedder) -> None:
+def chunks_to_embed(best: DataFrame, chosen: DataFrame, store: DataFrame) -> DataFrame:
+    """The chunks that are new, or better than the row ``chosen`` before. Those that were in the store
+    before the stream stay as they are."""
+    same = [F.col(f"best.{c}").eqNullSafe(F.col(f"chosen.{c}")) for c in ("chunk_id", "total_chunks", "text")]
+    changed = best.alias("best").join(chosen.alias("chosen"), same, "left_anti")
+    older = store.where(F.col("ref_type") == E.CHUNK_REF).select(F.col("ref_id").alias("chunk_id")).join(chosen, "chunk_id", "left_anti")
+    return changed.join(older, "chunk_id", "left_anti")
+
+
+def embed_batch(out: str, table: BucketedTable, chosen: BucketedTable, batch: DataFrame, epoch: int, embedder) -> None:
     spark = batch.sparkSession
     path = f"{out}/embedded/batch={epoch}"
+    known = chosen.read().join(batch.select("chunk_id"), "chunk_id", "left_semi")
+    best = distinct_chunks(batch.select(*chosen.schema.names).unionByName(known))
     # a batch that was embedded before a stop only has to be merged
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        todo = E.pending(E.chunk_items(batch), table.read())
-        E.embed_items(todo, embedder).write.mode("overwrite").parquet(path)
-    written = spark.read.schema(E.EMBEDDED_SCHEMA).parquet(path)
-    merge_into_store(table, E.as_batch(written, F.current_timestamp()))
+        todo = chunks_to_embed(best, known, table.read())
+        E.embed_items(E.chunk_items(todo), embedder).write.mode("overwrite").parquet(path)
+    embedded = spark.read.schema(E.EMBEDDED_SCHEMA).parquet(path)
+    merge_into_store(table, E.as_batch(embedded, F.current_timestamp()))
+    best.join(embedded.select(F.col("ref_id").alias("chunk_id")), "chunk_id", "left_semi").write.mode("overwrite").parquet(f"{out}/chosen_rows/{epoch}")
+    chosen.merge(spark.read.schema(chosen.schema).parquet(f"{out}/chosen_rows/{epoch}"),
+                 lambda stored, new: stored.join(new, "chunk_id", "left_anti").unionByName(new))
 
 
 def stream_embed_chunks(spark: SparkSession, root: str, out: str | None = None, embedder=None,
@@ -29,10 +46,9 @@ def stream_embed_chunks(spark: SparkSession, root: str, out: str | None = None,
     """Run the stream over the landed chunks; returns the items stored by the stream."""
     out = out or work_dir(spark, "stream_embed_chunks")
     table = vector_store(spark, root, f"{out}/vectors")
+    chosen = BucketedTable(spark, f"{out}/chosen", schemas.TABLES["doc_chunks"], ("chunk_id",))
     emb = embedder or HashingEmbedder()
     stream = table_stream(spark, root, "doc_chunks", max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(lambda df, epoch: embed_batch(out, table, df, epoch, emb)),
+    run_available(stream.writeStream.foreachBatch(lambda df, epoch: embed_batch(out, table, chosen, df, epoch, emb)),
                   f"{out}/checkpoint")
-    if not path_exists(spark, f"{out}/embedded"):
-        return spark.createDataFrame([], "ref_type string, ref_id string, text string")
-    return spark.read.schema(E.EMBEDDED_SCHEMA).parquet(f"{out}/embedded").select("ref_type", "ref_id", "text")
+    return E.chunk_items(chosen.read())

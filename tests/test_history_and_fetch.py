@@ -42,3 +42,15 @@ def test_every_page_of_a_series_is_fetched(spark):
     plan = spark.createDataFrame([("AAA", "X"), ("BBB", "X")], "country_code string, indicator_code string")
     pages = remote.fetch_observation_pages(plan, TwoPages, total_rate=1000.0, concurrent_tasks=2)
     assert sorted((r.country_code, r.page, r.status) for r in pages.collect()) == [("AAA", 1, 200), ("AAA", 2, 200), ("BBB", 1, 200), ("BBB", 2, 200)]
+
+
+class OneFails(TwoPages):
+    def get(self, path, params):
+        return (404, "unknown") if "AAA" in path else super().get(path, params)
+
+
+def test_a_failing_series_leaves_the_others_whole(spark):
+    plan = spark.createDataFrame([("AAA", "X"), ("BBB", "X"), ("CCC", "X")], "country_code string, indicator_code string")
+    pages = remote.fetch_observation_pages(plan, OneFails, total_rate=1000.0, concurrent_tasks=1).collect()
+    assert sorted((r.country_code, r.page, r.status, r.error) for r in pages) == [
+        ("AAA", 1, 404, "http 404"), ("BBB", 1, 200, None), ("BBB", 2, 200, None), ("CCC", 1, 200, None), ("CCC", 2, 200, None)]
