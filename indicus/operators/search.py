@@ -68,17 +68,38 @@ def chunk_candidates(vectors: DataFrame, chunks: DataFrame) -> DataFrame:
 # Lexical search
 # ---------------------------------------------------------------------------------------------
 
+def trigrams(text: Column) -> Column:
+    """The distinct runs of three characters in a text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)))
+    return F.when(F.length(text) >= 3, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(3))))).otherwise(
+        F.array().cast("array<string>"))
+
+
+def _rarest_trigram(asked: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """Each pattern with the one of its ``_grams`` that the fewest texts hold."""
+    counts = index.groupBy("_gram").agg(F.count("*").alias("_n"))
+    each = asked.select(key, "_rx", F.explode("_grams").alias("_gram")).join(counts, "_gram", "left")
+    return each.groupBy(key, "_rx").agg(F.min(F.struct(F.coalesce("_n", F.lit(0)), "_gram"))["_gram"].alias("_gram"))
+
+
 def lexical_matches(queries: DataFrame, indicators: DataFrame, text_col: str = "q",
                     key: str = "request_id", cap: int | None = LEXICAL_CAP) -> DataFrame:
     """Catalogue rows whose name or description contains the query under LIKE rules.
 
-    The catalogue is a fixed-size lookup, so the match is a broadcast nested-loop join that
-    streams the queries once; its cost grows linearly with the number of queries.
+    A text that contains a pattern has all of its trigrams. So patterns meet the texts that hold their
+    rarest one in an equality join, and only those are compared. Patterns without three literal
+    characters in a row are compared with the whole catalogue.
     """
-    q = queries.select(key, like_regex(F.lower(F.col(text_col))).alias("_rx")).where(F.col("_rx").isNotNull())
+    q = queries.select(key, F.lower(F.col(text_col)).alias("_q")).select(
+        key, like_regex("_q").alias("_rx"), F.filter(trigrams(F.col("_q")), lambda g: ~g.rlike(r"[%_\\]")).alias("_grams"))
+    q = q.where(F.col("_rx").isNotNull())
     cat = indicators.select("indicator_code", "indicator_name", "description", "category")
     cond = contains_like(F.col("indicator_name"), F.col("_rx")) | contains_like(F.col("description"), F.col("_rx"))
-    hits = q.join(F.broadcast(cat), cond, "inner")
+    grams = F.array_union(*[trigrams(F.lower(F.coalesce(c, F.lit("")))) for c in ("indicator_name", "description")])
+    index = cat.select("indicator_code", F.explode(grams).alias("_gram"))
+    near = _rarest_trigram(q, index, key).join(index, "_gram").join(cat, "indicator_code").where(cond)
+    columns = [key, *cat.columns]
+    hits = near.select(columns).unionByName(q.where(F.size("_grams") == 0).join(cat, cond).select(columns))
     w = Window.partitionBy(key).orderBy("indicator_code")
     ranked = hits.withColumn("rank", F.row_number().over(w).cast("int"))
     if cap is not None:
