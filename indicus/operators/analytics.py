@@ -85,3 +85,19 @@ def country_snapshot(facts: DataFrame, indicators: DataFrame, year: int, country
             F.col("countries_reporting").cast("bigint").alias("countries_reporting"),
         )
     )
+
+
+def regional_summary(facts: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every indicator per year over the countries of each region and income group, each region (null
+    income group), each income group (null region) and the world (both null).
+
+    Null, NaN and infinite values don't count, and a group without any other value has no row.
+    """
+    usable = F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") < float("inf"))
+    rows = facts.where(usable).select("country_code", "indicator_code", F.col("year").cast("bigint").alias("year"), "value").join(
+        countries.select("country_code", "region", "income_group"), "country_code")
+    series, groups = ["indicator_code", "year"], (["region", "income_group"], ["region"], ["income_group"], [])
+    every = rows.groupingSets([[F.col(c) for c in series + g] for g in groups], *series, "region", "income_group")
+    return every.agg(
+        F.count("*").alias("countries"), F.avg("value").alias("mean"), F.median("value").alias("median"),
+        F.min("value").alias("lowest"), F.max("value").alias("highest"))

@@ -155,3 +155,23 @@ def timeseries(requests: DataFrame, facts: DataFrame) -> DataFrame:
         "request_id", F.row_number().over(w).cast("int").alias("rank"), "country_code", "indicator_code",
         F.col("year").cast("bigint").alias("year"), "value", "source",
     )
+
+
+def unmet_requests(requests: DataFrame, facts: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The series that time series requests ask for but get no value of, as requested, with the number of
+    these requests, the latest one's time and the years they name. ``in_catalogue`` tells whether both
+    lookups hold exactly these codes, so that the series can be fetched."""
+    asked = requests_for(requests, "timeseries").where(F.col("country_code").isNotNull()).select(
+        "request_id", "country_code", "years", "requested_at", F.explode(F.array_distinct("indicator_codes")).alias("indicator_code"))
+    answered = timeseries(requests, facts).where(F.col("value").isNotNull()).select("request_id", "indicator_code").distinct()
+    missed = asked.where(F.col("indicator_code").isNotNull()).join(answered, ["request_id", "indicator_code"], "left_anti")
+    # a request counts once, however many years it names
+    by_year = missed.select("country_code", "indicator_code", "requested_at", F.posexplode_outer("years").alias("_pos", "_year"))
+    found = by_year.groupBy("country_code", "indicator_code").agg(
+        F.count(F.when(F.coalesce("_pos", F.lit(0)) == 0, 1)).alias("requests"), F.max("requested_at").alias("last_requested_at"),
+        F.array_sort(F.collect_set("_year")).alias("years"))
+    known = lambda lookup, code: lookup.select(code, F.lit(True).alias(f"_{code}"))
+    return found.join(known(countries, "country_code"), "country_code", "left").join(
+        known(indicators, "indicator_code"), "indicator_code", "left").select(
+        "country_code", "indicator_code", "requests", "last_requested_at", "years",
+        (F.col("_country_code").isNotNull() & F.col("_indicator_code").isNotNull()).alias("in_catalogue"))

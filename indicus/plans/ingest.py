@@ -90,6 +90,11 @@ def normalize_documents(spark: SparkSession, root: str) -> DataFrame:
     return I.normalize_document_records(Tables(spark, root).doc_pages)
 
 
+def settle_documents(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return I.settle_documents(t.doc_pages, t.country_seed)
+
+
 def ingest_documents(spark: SparkSession, root: str, out: str | None = None, source: str = I.DOC_SOURCE,
                      ingested_at: dt.datetime | None = None) -> DataFrame:
     """Land bronze documents (replacing the target); non-object entries go to a rejects table."""

@@ -109,6 +109,18 @@ def country_snapshot(spark: SparkSession, root: str, year: int | None = None,
     return A.country_snapshot(gold.facts, gold.dim_indicators, int(year), country_codes)
 
 
+def regional_summary(spark: SparkSession, root: str, gold: Gold | None = None) -> DataFrame:
+    gold = gold or build_gold(spark, root)
+    return A.regional_summary(gold.facts, gold.dim_countries)
+
+
+def unmet_requests(spark: SparkSession, root: str, gold: Gold | None = None) -> DataFrame:
+    """The series that users ask for but the warehouse can't answer, for the next ingestion."""
+    requests = Tables(spark, root).api_requests
+    gold = gold or build_gold(spark, root, series=S.requested_series(requests))
+    return S.unmet_requests(requests, gold.facts, gold.dim_countries, gold.dim_indicators)
+
+
 def replay_api_requests(spark: SparkSession, root: str, out: str | None = None, gold: Gold | None = None) -> DataFrame:
     """Answer every logged request in one job; each route's rows go to their own table.
 
