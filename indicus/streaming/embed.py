@@ -25,8 +25,14 @@ def chunks_to_embed(best: DataFrame, chosen: DataFrame, store: DataFrame) -> Dat
     return changed.join(older, "chunk_id", "left_anti")
 
 
-def embed_batch(out: str, table: BucketedTable, chosen: BucketedTable, batch: DataFrame, epoch: int, embedder) -> None:
+def chosen_chunks(spark: SparkSession, out: str) -> BucketedTable:
+    """The row of each chunk that the stream embedded."""
+    return BucketedTable(spark, f"{out}/chosen", schemas.TABLES["doc_chunks"], ("chunk_id",))
+
+
+def embed_batch(out: str, table: BucketedTable, batch: DataFrame, epoch: int, embedder) -> None:
     spark = batch.sparkSession
+    chosen = chosen_chunks(spark, out)
     path = f"{out}/embedded/batch={epoch}"
     known = chosen.read().join(batch.select("chunk_id"), "chunk_id", "left_semi")
     best = distinct_chunks(batch.select(*chosen.schema.names).unionByName(known))
@@ -46,9 +52,8 @@ def stream_embed_chunks(spark: SparkSession, root: str, out: str | None = None,
     """Run the stream over the landed chunks; returns the items stored by the stream."""
     out = out or work_dir(spark, "stream_embed_chunks")
     table = vector_store(spark, root, f"{out}/vectors")
-    chosen = BucketedTable(spark, f"{out}/chosen", schemas.TABLES["doc_chunks"], ("chunk_id",))
     emb = embedder or HashingEmbedder()
     stream = table_stream(spark, root, "doc_chunks", max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(lambda df, epoch: embed_batch(out, table, chosen, df, epoch, emb)),
+    run_available(stream.writeStream.foreachBatch(lambda df, epoch: embed_batch(out, table, df, epoch, emb)),
                   f"{out}/checkpoint")
-    return E.chunk_items(chosen.read())
+    return E.chunk_items(chosen_chunks(spark, out).read())

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from indicus.functions.text import is_blank, strip_unicode
-from indicus.operators import analytics, ingest, quality, rag, search, serving
+from indicus.operators import analytics, ingest, quality, rag, search, serving, vector_index
 
 
 def test_tied_vectors_come_in_key_order(spark):
     rows = [(f"c{i:04d}", [1.0, 0.0, 0.0]) for i in range(500)]
     cands = spark.createDataFrame(rows, "code string, v array<float>").repartition(4)
     asked = spark.createDataFrame([(1, [2.0, 0.0, 0.0]), (2, [0.0, 0.0, 0.0])], "q bigint, v array<float>")
-    for find in (search.exact_topk, search.approximate_topk):
+    for find in (search.exact_topk, vector_index.approximate_topk):
         top = sorted((r["rank"], r["cand_key"]) for r in find(asked, "q", "v", cands, "code", "v", 10).collect())
         assert top == [(i + 1, f"c{i:04d}") for i in range(10)]
 
