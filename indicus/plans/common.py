@@ -6,7 +6,9 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from indicus.functions.keys import surrogate_key
 from indicus.operators import warehouse as W
 from indicus.tables import Tables
 
@@ -49,10 +51,16 @@ def facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_gold(spark: SparkSession, folder: str) -> Gold:
-    """The gold tables that a warehouse refresh wrote to ``folder``; reading them settles nothing."""
+    """The gold tables that a warehouse refresh wrote to ``folder``; reading them settles nothing.
+
+    Facts are stored in order of series. A filter for one ``indicator_code`` (or ``country_code``) becomes one
+    for its key, which reaches the scan of the facts and skips the parts of other indicators.
+    """
     silver, countries, indicators, dates, fact = (spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in (
         "silver_observations", "dim_countries", "dim_indicators", "dim_dates", "fact_economic_indicators"))
-    facts = (fact.join(countries.select("country_key", "country_code"), "country_key")
-             .join(indicators.select("indicator_key", "indicator_code"), "indicator_key")
+    # the conditions hold for all rows; through them the optimizer knows the key of a given code
+    by_code = lambda lookup, key, code: lookup.where(F.col(key) == surrogate_key(code)).select(key, code)
+    facts = (fact.join(by_code(countries, "country_key", "country_code"), "country_key")
+             .join(by_code(indicators, "indicator_key", "indicator_code"), "indicator_key")
              .join(dates.select("date_key", "year"), "date_key"))
     return Gold(silver, countries, indicators, dates, fact, facts)

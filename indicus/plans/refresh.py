@@ -30,6 +30,8 @@ def refresh_warehouse(spark: SparkSession, root: str, out: str | None = None, jd
     out = out or work_dir(spark, "refresh_warehouse")
     gold = build_gold(spark, root)
     for name, df in {"silver_observations": gold.silver, **gold.tables()}.items():
+        if name == "fact_economic_indicators":  # in order of series, so that reads of a few skip most of it
+            df = df.repartitionByRange("indicator_key", "country_key").sortWithinPartitions("indicator_key", "country_key", "date_key")
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     stored = {name: spark.read.parquet(f"{out}/{name}") for name in ["silver_observations", *gold.tables()]}
     report = Q.gate(Q.quality_report(stored), f"{out}/quality_report", raise_on_failure)

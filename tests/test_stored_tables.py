@@ -86,3 +86,24 @@ def test_stored_gold_answers_requests_without_settling(spark, sf0001, tmp_path):
     stored = serving.timeseries(spark, sf0001, common.stored_gold(spark, str(tmp_path)))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, serving.timeseries(spark, sf0001).collect())) != []
     assert "ingested_at" not in stored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_reading_one_indicator_skips_the_facts_of_others(spark, sf0001, tmp_path):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 100)
+    try:
+        refresh.refresh_warehouse(spark, sf0001, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    gold = common.stored_gold(spark, str(tmp_path))
+    code, n = gold.facts.groupBy("indicator_code").count().orderBy("count", "indicator_code").first()
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        found = gold.facts.where(gold.facts["indicator_code"] == code)
+        plan = found._jdf.queryExecution().executedPlan()
+        assert plan.executeCollect() and len(found.collect()) == n
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    leaves = plan.collectLeaves()
+    scan = next(s for s in (leaves.apply(i) for i in range(leaves.size())) if "date_key" in s.toString() and "value" in s.toString())
+    assert "EqualTo(indicator_key," in scan.verboseStringWithOperatorId()
+    assert gold.fact.count() > 500 and scan.metrics().apply("numOutputRows").value() <= 200
