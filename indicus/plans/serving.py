@@ -114,6 +114,16 @@ def regional_summary(spark: SparkSession, root: str, gold: Gold | None = None) -
     return A.regional_summary(gold.facts, gold.dim_countries)
 
 
+def forecast_series(spark: SparkSession, root: str, gold: Gold | None = None) -> DataFrame:
+    """Every long enough series, forecast for its last known year and five years ahead."""
+    return A.forecast_series((gold or build_gold(spark, root)).facts)
+
+
+def correlated_indicators(spark: SparkSession, root: str, gold: Gold | None = None) -> DataFrame:
+    """The indicators that move most closely with each indicator of a country."""
+    return A.correlated_indicators((gold or build_gold(spark, root)).facts)
+
+
 def unmet_requests(spark: SparkSession, root: str, gold: Gold | None = None) -> DataFrame:
     """The series that users ask for but the warehouse can't answer, for the next ingestion."""
     requests = Tables(spark, root).api_requests

@@ -2,7 +2,11 @@
 
 import datetime as dt
 import json
+import math
+import random
+import statistics
 
+import numpy as np
 from indicus.functions.text import chunk_embedding_text
 from indicus.operators import analytics, ingest, quality, replies, serving, text
 from indicus.sources import jdbc
@@ -96,3 +100,46 @@ def test_export_report_maps_column_types(spark):
     assert [r.sql_type for r in report] == ["BIGINT", "BIGINT", "DOUBLE PRECISION", "BOOLEAN", "TIMESTAMP", "DATE", "TEXT", "TEXT", "TEXT"]
     assert [tuple(r)[:3] for r in report][:2] == [("t", 1, "a"), ("t", 2, "b")] and {r.rows for r in report} == {7}
     assert jdbc.export_casts(frame).select("h", "i").first()[:] == ("[1]", "1.5")
+
+
+def test_forecasts_know_nothing_of_the_year_they_are_judged_by(spark):
+    draw = random.Random(4)
+    series = {f"I{k}": [(2000 + y + (y > 6), 50 + k * y + draw.gauss(0, 9)) for y in range(9 + k % 4)] for k in range(40)}
+    rows = [("AAA", code, y, v) for code, values in series.items() for y, v in values]
+    odd = [("BBB", "huge", 1990 + y, 1.7e308 * (-1) ** (y // 2)) for y in range(11)] + [("BBB", "gaps", 1990 + 2 * y, float(y)) for y in range(10)]
+    odd += [("BBB", "gaps", 2011, float("nan")), ("BBB", "gaps", 2012, None), ("BBB", "few", 2000, 1.0)]
+    read = lambda rows: {(r.indicator_code, r.year): (r.actual, r.forecast) for r in analytics.forecast_series(facts(spark, rows)).collect()}
+    got = read(rows + odd)
+    long = {code: values for code, values in series.items() if len(values) >= 10}
+    assert got.keys() == {(c, v[-1][0] + k) for c, v in long.items() for k in range(6)} | {(c, y + k) for c, y in (("huge", 2000), ("gaps", 2008)) for k in range(6)}
+    assert all(math.isfinite(f) for _, f in got.values())
+    assert [got["gaps", 2008 + k] for k in range(6)] == [(9.0, 9.0), *((None, 9 + k / 2) for k in range(1, 6))]
+    last = {c: v[-1][0] for c, v in long.items()}
+    assert all(got[c, y][0] == long[c][-1][1] for c, y in last.items())
+    missed = statistics.median(abs(got[c, y][1] - got[c, y][0]) for c, y in last.items())
+    assert missed <= statistics.median(abs(v[-2][1] - v[-1][1]) for v in long.values())
+    changed = read([(a, c, y, v + 1000 if last.get(c) == y else v) for a, c, y, v in rows])
+    assert all(changed[c, y][1] == got[c, y][1] for c, y in last.items())
+
+
+def test_correlations_equal_those_of_each_pair(spark):
+    draw = random.Random(5)
+    table = {f"I{k:02}": {y: draw.gauss(0, 1) * 10 ** (k % 5) for y in range(1990, 2020) if draw.random() < 0.93} for k in range(14)}
+    table |= {"same": {y: 3.0 * y for y in range(1990, 2020)}, "twin": {y: -2 * v for y, v in table["I00"].items()}, "short": {2000: 1.0},
+              "wild": {y: v * 1e99 / 1e5 for y, v in table["I03"].items()}}
+    rows = [("AAA", c, y, v) for c, values in table.items() for y, v in values.items()] + [("AAA", "I01", 2030, float("nan")), ("BBB", "I01", 2000, 1.0)]
+    got = {}
+    for r in analytics.correlated_indicators(facts(spark, rows)).orderBy("indicator_code", "rank").collect():
+        got.setdefault(r.indicator_code, []).append((r.related_code, r.correlation, r.years))
+    change = {c: {y: v - values[y - 1] for y, v in values.items() if y - 1 in values} for c, values in table.items()}
+    for a in table:
+        expected = []
+        for b in table:
+            years = sorted(change[a].keys() & change[b].keys())
+            x, y = [change[a][t] for t in years], [change[b][t] for t in years]
+            if a != b and len(years) >= 10 and len(set(x)) > 1 and len(set(y)) > 1:
+                expected.append((b, np.corrcoef(np.array(x) / max(map(abs, x)), np.array(y) / max(map(abs, y)))[0, 1], len(years)))
+        expected = sorted(expected, key=lambda e: (-round(abs(e[1]), 9), e[0]))[:10]
+        assert [(b, n) for b, _, n in got.get(a, [])] == [(b, n) for b, _, n in expected]
+        assert np.allclose([r for _, r, _ in got.get(a, [])], [r for _, r, _ in expected], atol=2e-9)
+    assert got["I00"][0][:2] == ("twin", -1.0) and not {"same", "short"} & got.keys()
