@@ -190,6 +190,37 @@ def test_token_probabilities_add_up_to_one(spark):
     scores = {r.text: r.score for r in language_model.score_texts(docs, F.col("training")).where("not training").collect()}
     # P(end) and P(word, end) of one-word texts: the words' shares are below one, as texts may go on
     assert sum(10**s for s in scores.values()) < 1
-    counts = np.random.default_rng(1).integers(0, 9, (language_model.CONTEXTS, language_model.CONTEXTS, language_model.CLASSES))
+    counts = np.random.default_rng(1).integers(0, 9, (3, 5, 40))
     assert np.allclose((10 ** language_model.train(counts)).sum(axis=1), 1)
+    assert np.isfinite(language_model.train(counts * 10**9)).all()
     assert language_model.score_texts(docs.limit(0), F.col("training")).count() == 0
+
+
+def test_scores_equal_those_added_up_token_by_token(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "FREQUENT", 150)
+    more = [(f"of the {' '.join(f'w{(i * i + 7 * k) % 331}{k % 2}on' for k in range(331))}", i % 4 != 1) for i in range(60)]
+    docs = corpus(spark, n=60).select("text", (F.col("doc_id") % 4 != 1).alias("training")).unionByName(
+        spark.createDataFrame(more, "text string, training boolean"))
+    model = language_model.learn(docs.where("training").select("text"), str(tmp_path / "model"))
+    words, counts = model.words, {bytes(r.word): r.n for r in model.counts.collect()}
+    assert words.n_classes == 12 and len(words.number) == 150
+    others = {}
+    for word, n in counts.items():
+        if word not in words.number:
+            others.setdefault(words.ending(word), []).append(n)
+    # the words of each class, with its other words as one, are all that can follow
+    for c in range(words.own, words.n_classes):
+        assert np.allclose((10.0 ** model.word_logs[words.classes == c]).sum(axis=0), 1, atol=1e-4)
+    assert np.allclose((10.0 ** model.class_logs).sum(axis=1), 1, atol=1e-4)
+    for row in language_model.score_texts(docs, F.col("training")).collect():
+        score, last, previous = 0.0, 0, 0
+        for word in [*(w.encode() for w in _word(row.text)), b""]:
+            number = words.number.get(word)
+            c = words.ending(word) if number is None else words.classes[number]
+            score += model.class_logs[last * words.n_classes + previous, c]
+            score += model.word_logs[len(words.number) + c if number is None else number, last]
+            if number is None:
+                seen = others.get(c, [])
+                score += np.log10((counts.get(word, 0) + 0.5) / (sum(seen) + 0.5 * (len(seen) + 1)))
+            last, previous = c if 0 < c < words.own else last, c
+        assert abs(score - row.score) < 1e-4 * max(1, -score)
