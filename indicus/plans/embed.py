@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from indicus import schemas
 from indicus.models import HashingEmbedder
 from indicus.operators import embeddings as E
 from indicus.operators import warehouse as W
+from indicus.operators.search import CHUNK_REF
+from indicus.operators.text import distinct_chunks
 from indicus.session import work_dir, written
-from indicus.sources.files import BucketedTable, read_chunk_files
+from indicus.sources.files import BucketedTable, RunTable, read_chunk_files
 from indicus.tables import Tables
 
+#: A chunk that a stream embedded, with its vector and the number of its batch.
+STREAMED = StructType([*schemas.DOC_CHUNKS.fields, *(f for f in schemas.VECTORS.fields if not f.name.startswith("ref_")),
+                       StructField("batch", LongType())])
+
 
 def indicator_text(spark: SparkSession, root: str) -> DataFrame:
     items = E.indicator_items(Tables(spark, root).indicator_seed)
@@ -36,9 +44,51 @@ def next_id(store: DataFrame) -> int:
     return int(row["m"] or 0) + 1
 
 
-def vector_store(spark: SparkSession, root: str, base: str | None) -> BucketedTable:
+class VectorStore(BucketedTable):
+    """Stored vectors. Those that a stream adds lie in runs beside the buckets, so that a micro-batch
+    doesn't rewrite the store. Readers see both, and the next merge takes the runs' vectors into the buckets."""
+
+    TAKEN = -2  # the part whose path is the number of streamed batches taken into the buckets
+
+    def __init__(self, spark: SparkSession, base: str):
+        super().__init__(spark, base, schemas.VECTORS, E.ITEM_KEY)
+        self.streamed = RunTable(spark, f"{self.base}/streamed", STREAMED, distinct_chunks)
+
+    def _not_taken(self) -> tuple[int, DataFrame | None]:
+        """The number of streamed batches, and the vectors of those not taken into the buckets."""
+        runs, taken = self.streamed.runs(), int(self.current().get(self.TAKEN, (0, "0"))[1])
+        batches = runs[-1][1] + 1 if runs else 0
+        rows = self.streamed.combine(self.streamed.stored(runs)).where(F.col("batch") >= taken) if batches > taken else None
+        return batches, rows and rows.select(F.lit(CHUNK_REF).alias("ref_type"), F.col("chunk_id").alias("ref_id"), "id", "embedding",
+                                             "metadata", "created_at").select(*self.schema.names)
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        stored, (_, new) = super().read(buckets), self._not_taken()
+        if new is None:
+            return stored
+        return _put(stored, new if buckets is None else new.where(self.bucket.isin(list(buckets))))
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        batches, new = self._not_taken()
+        if new is not None:
+            super().merge(written(new, "streamed_vectors"), _put)
+            self.switch({self.TAKEN: str(batches)})
+        super().merge(updates, combine)
+
+    def replace(self, df: DataFrame) -> None:
+        batches, new = self._not_taken()
+        super().replace(df)
+        if new is not None:
+            self.switch({self.TAKEN: str(batches)})
+
+
+def _put(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.join(new, list(E.ITEM_KEY), "left_anti").unionByName(new)
+
+
+def vector_store(spark: SparkSession, root: str, base: str | None) -> VectorStore:
     """The job's vector store; a new store starts from the ``vectors`` table of ``root``."""
-    table = BucketedTable(spark, base or work_dir(spark, "vector_store"), schemas.VECTORS, E.ITEM_KEY)
+    table = VectorStore(spark, base or work_dir(spark, "vector_store"))
     table.start_from(f"{root.rstrip('/')}/vectors.parquet")
     return table
 

@@ -10,50 +10,48 @@ from indicus import schemas
 from indicus.models import HashingEmbedder
 from indicus.operators import embeddings as E
 from indicus.operators.text import distinct_chunks
-from indicus.plans.embed import merge_into_store, vector_store
-from indicus.session import work_dir
-from indicus.sources.files import BucketedTable
-from indicus.streaming.common import path_exists, run_available, table_stream
+from indicus.plans.embed import VectorStore, next_id, vector_store
+from indicus.session import work_dir, written
+from indicus.streaming.common import run_available, table_stream
 
+CHUNK = schemas.DOC_CHUNKS.names
 
-def chunks_to_embed(best: DataFrame, chosen: DataFrame, store: DataFrame) -> DataFrame:
-    """The chunks that are new, or better than the row ``chosen`` before. Those that were in the store
+
+def chunks_to_embed(best: DataFrame, chosen: DataFrame, stored: DataFrame) -> DataFrame:
+    """The chunks that are new, or better than the row ``chosen`` before. Those that were ``stored``
     before the stream stay as they are."""
     same = [F.col(f"best.{c}").eqNullSafe(F.col(f"chosen.{c}")) for c in ("chunk_id", "total_chunks", "text")]
     changed = best.alias("best").join(chosen.alias("chosen"), same, "left_anti")
-    older = store.where(F.col("ref_type") == E.CHUNK_REF).select(F.col("ref_id").alias("chunk_id")).join(chosen, "chunk_id", "left_anti")
-    return changed.join(older, "chunk_id", "left_anti")
-
+    return changed.join(stored.join(chosen, "chunk_id", "left_anti"), "chunk_id", "left_anti")
 
-def chosen_chunks(spark: SparkSession, out: str) -> BucketedTable:
-    """The row of each chunk that the stream embedded."""
-    return BucketedTable(spark, f"{out}/chosen", schemas.TABLES["doc_chunks"], ("chunk_id",))
 
+def embed_batch(table: VectorStore, stored: DataFrame, first_id: int, batch: DataFrame, embedder) -> None:
+    """Embed what a micro-batch adds and upsert it into the vector store, as one run.
 
-def embed_batch(out: str, table: BucketedTable, batch: DataFrame, epoch: int, embedder) -> None:
-    spark = batch.sparkSession
-    chosen = chosen_chunks(spark, out)
-    path = f"{out}/embedded/batch={epoch}"
-    known = chosen.read().join(batch.select("chunk_id"), "chunk_id", "left_semi")
-    best = distinct_chunks(batch.select(*chosen.schema.names).unionByName(known))
-    # a batch that was embedded before a stop only has to be merged
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        todo = chunks_to_embed(best, known, table.read())
-        E.embed_items(E.chunk_items(todo), embedder).write.mode("overwrite").parquet(path)
-    embedded = spark.read.schema(E.EMBEDDED_SCHEMA).parquet(path)
-    merge_into_store(table, E.as_batch(embedded, F.current_timestamp()))
-    best.join(embedded.select(F.col("ref_id").alias("chunk_id")), "chunk_id", "left_semi").write.mode("overwrite").parquet(f"{out}/chosen_rows/{epoch}")
-    chosen.merge(spark.read.schema(chosen.schema).parquet(f"{out}/chosen_rows/{epoch}"),
-                 lambda stored, new: stored.join(new, "chunk_id", "left_anti").unionByName(new))
+    ``stored`` holds the ids of the chunks in the store when the stream began. The ids of a micro-batch are
+    few, so they go to the stored rows and not the other way round.
+    """
+    batch = written(distinct_chunks(batch.select(*CHUNK)), "arrived_chunks")
+    ids, runs = F.broadcast(batch.select("chunk_id")), table.streamed.runs()
+    before = table.streamed.stored(runs)
+    known = distinct_chunks(before.drop("embedding").join(ids, "chunk_id", "left_semi"))
+    best = distinct_chunks(batch.unionByName(known.select(*CHUNK)))
+    todo = chunks_to_embed(best, known.select(*CHUNK), stored.join(ids, "chunk_id", "left_semi"))
+    embedded = E.embed_items(E.chunk_items(todo), embedder).select(F.col("ref_id").alias("chunk_id"), "embedding", "metadata")
+    new_id = F.lit(max(first_id, next_id(before))) + F.monotonically_increasing_id()
+    rows = embedded.join(best, "chunk_id").join(known.select("chunk_id", "id", "created_at"), "chunk_id", "left")
+    table.streamed.add(rows.withColumn("id", F.coalesce("id", new_id)).withColumn("created_at", F.coalesce("created_at", F.current_timestamp()))
+                       .withColumn("batch", F.lit(runs[-1][1] + 1 if runs else 0)))
 
 
 def stream_embed_chunks(spark: SparkSession, root: str, out: str | None = None, embedder=None,
                         max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the stream over the landed chunks; returns the items stored by the stream."""
     out = out or work_dir(spark, "stream_embed_chunks")
-    table = vector_store(spark, root, f"{out}/vectors")
-    emb = embedder or HashingEmbedder()
+    table, emb = vector_store(spark, root, f"{out}/vectors"), embedder or HashingEmbedder()
+    held = table.read()
+    stored = written(held.where(F.col("ref_type") == E.CHUNK_REF).select(F.col("ref_id").alias("chunk_id")), "stored_chunks")
+    first_id = next_id(held)
     stream = table_stream(spark, root, "doc_chunks", max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(lambda df, epoch: embed_batch(out, table, df, epoch, emb)),
-                  f"{out}/checkpoint")
-    return E.chunk_items(chosen_chunks(spark, out).read())
+    run_available(stream.writeStream.foreachBatch(lambda df, epoch: embed_batch(table, stored, first_id, df, emb)), f"{out}/checkpoint")
+    return E.chunk_items(table.streamed.stored())
