@@ -10,6 +10,7 @@ from indicus.operators import embeddings as E
 from indicus.plans import embed
 from indicus.sources.files import RunTable
 from indicus.streaming.embed import stream_embed_chunks
+from indicus.streaming.settle import stream_settle_observations
 
 
 def in_files(spark, tmp_path, name, batches):
@@ -34,6 +35,14 @@ def test_rows_are_rewritten_once_per_size_of_run(spark, tmp_path):
     assert rows_written(spark, tmp_path / "t") == 10 * 2 + 3 * 4 + 10
 
 
+def test_streamed_observations_are_not_rewritten_by_every_batch(spark, tmp_path):
+    row = lambda i: ("AAA", "Aland", f"I{i % 4}", "n", 2000, float(i), dt.datetime(2024, 1, 1 + i), "s")
+    in_files(spark, tmp_path, "observations", [[row(i)] for i in (5, 1, 7, 2, 4)])
+    settled = stream_settle_observations(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r.indicator_code: r.value for r in settled.collect()} == {"I0": 4, "I1": 5, "I2": 2, "I3": 7}
+    assert rows_written(spark, tmp_path / "out" / "silver") == 5
+
+
 def test_later_merges_take_streamed_vectors_into_the_store(spark, tmp_path):
     chunk = lambda i, text: (f"d_{i}", "d", i, 3, text, len(text), "s")
     vector = (1, "report_chunk", "d_0", [1.0] * 8, None, dt.datetime(2024, 1, 1))
