@@ -2,7 +2,7 @@
 
 A series may fail on a page that arrives after its good pages. The landed table therefore keeps each
 record with the reason for its rejection, if any, and one row without a record for each failed series.
-A micro-batch rewrites only the buckets of its series, and replaying it changes nothing.
+A micro-batch is appended as a run, and replaying it changes nothing.
 """
 
 from __future__ import annotations
@@ -16,35 +16,37 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from indicus import schemas
 from indicus.operators import ingest as I
 from indicus.operators import warehouse as W
-from indicus.session import work_dir, written
-from indicus.sources.files import BucketedTable
+from indicus.session import work_dir
+from indicus.sources.files import RunTable
 from indicus.streaming.common import run_available, table_stream
 
 SERIES = ("_series_country", "_series_indicator")
 RECORD = ("request_id", "pos")
 
 
-def landed_table(spark: SparkSession, base: str) -> BucketedTable:
+def landed_table(spark: SparkSession, base: str) -> RunTable:
     schema = StructType([*schemas.BRONZE_OBSERVATIONS.fields, StructField("request_id", LongType()), StructField("pos", IntegerType()),
                          *(StructField(name, StringType()) for name in ("reason", *SERIES))])
-    return BucketedTable(spark, base, schema, SERIES)
+    return RunTable(spark, base, schema, reject_failed_series)
 
 
-def reject_failed_series(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored and new records, each once; those of a failed series are rejected."""
+def reject_failed_series(records: DataFrame) -> DataFrame:
+    """Each record once; those of a failed series are rejected."""
     failed = F.bool_or(F.col("request_id").isNull()).over(Window.partitionBy(*SERIES))
-    rows = stored.unionByName(new).dropDuplicates([*SERIES, *RECORD])
-    return rows.withColumn("reason", F.when(failed, F.lit("failed_series")).otherwise(F.col("reason")))
+    rows = records.withColumn("reason", F.when(failed, F.lit("failed_series")).otherwise(F.col("reason")))
+    return rows.dropDuplicates([*SERIES, *RECORD])
 
 
-def land_batch(table: BucketedTable, batch: DataFrame, ingested_at: Column, source: str) -> None:
+def land_batch(table: RunTable, batch: DataFrame, ingested_at: Column, source: str) -> None:
+    # a file of pages is small but slow to parse, so all cores share it
+    batch = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)
     pages = I.classify_observation_pages(batch).select("country_code", "indicator_code", "outcome")
-    failed = I.failed_series(pages).select(F.col("country_code").alias(SERIES[0]), F.col("indicator_code").alias(SERIES[1]))
+    failed = pages.where("outcome != 'ok'").select(F.col("country_code").alias(SERIES[0]), F.col("indicator_code").alias(SERIES[1]))
     records = I.validate_observations(I.with_load_columns(I.normalize_observation_records(batch), ingested_at, source)).drop("valid")
-    table.merge(written(records.unionByName(failed, allowMissingColumns=True), "landed_batch"), reject_failed_series)
+    table.add(records.unionByName(failed, allowMissingColumns=True))
 
 
-def landed_rows(table: BucketedTable) -> tuple[DataFrame, DataFrame]:
+def landed_rows(table: RunTable) -> tuple[DataFrame, DataFrame]:
     """(bronze rows, rejects) of what the stream has landed so far."""
     records = table.read().where(F.col("request_id").isNotNull())
     return (records.where(F.col("reason").isNull()).select(*I.BRONZE_OBS_COLUMNS),
