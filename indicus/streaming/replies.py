@@ -1,37 +1,38 @@
 """Citations of streamed answers, kept current as pieces arrive late, out of order or twice.
 
-The pieces of each question are held in streaming state (a set of (seq, token), bounded by
-one answer's length); every micro-batch re-derives the answer and citations of the
-questions it touched and merges them into the result table.
+Every micro-batch is upserted as a run that holds the pieces of the questions it touched, with the citations
+in them. Where runs share a question, their pieces are joined and the citations derived anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from indicus.functions.text import citations
-from indicus.session import work_dir, written
-from indicus.sources.files import BucketedTable
+from indicus.session import work_dir
+from indicus.sources.files import RunTable
 from indicus.streaming.common import run_available, table_stream
 
+PIECE = StructType([StructField("seq", IntegerType()), StructField("token", StringType())])
+CITATIONS = StructType([StructField("question_id", LongType()), StructField("sources", ArrayType(StringType())),
+                        StructField("pieces", ArrayType(PIECE))])
 
-CITATIONS = StructType([StructField("question_id", LongType()), StructField("sources", ArrayType(StringType()))])
 
-
-def merge_citations(table: BucketedTable, updated: DataFrame) -> None:
-    answer = F.array_join(F.transform(F.array_sort("pieces"), lambda x: x["token"]), "")
-    rows = written(updated.select("question_id", citations(answer).alias("sources")), "cited_batch")
-    table.merge(rows, lambda stored, new: stored.join(new, "question_id", "left_anti").unionByName(new))
+def cited(pieces: DataFrame) -> DataFrame:
+    """Per question, its distinct ``pieces`` in order and the citations in them."""
+    whole = pieces.select("question_id", F.explode("pieces").alias("piece")).groupBy("question_id").agg(
+        F.array_sort(F.collect_set("piece")).alias("pieces"))
+    answer = F.array_join(F.transform("pieces", lambda x: x["token"]), "")
+    return whole.select("question_id", citations(answer).alias("sources"), "pieces")
 
 
 def stream_reply_citations(spark: SparkSession, root: str, out: str | None = None,
                            max_files_per_trigger: int | None = 1) -> DataFrame:
     out = out or work_dir(spark, "stream_reply_citations")
-    table = BucketedTable(spark, f"{out}/citations", CITATIONS, ("question_id",))
-    pieces = table_stream(spark, root, "reply_tokens", max_files_per_trigger).groupBy("question_id").agg(
-        F.collect_set(F.struct("seq", "token")).alias("pieces"))
-    writer = pieces.writeStream.outputMode("update").foreachBatch(lambda df, epoch: merge_citations(table, df))
-    run_available(writer, f"{out}/checkpoint")
-    return table.read()
+    table = RunTable(spark, f"{out}/citations", CITATIONS, cited)
+    pieces = table_stream(spark, root, "reply_tokens", max_files_per_trigger).select(
+        "question_id", F.array(F.struct("seq", "token")).alias("pieces"))
+    run_available(pieces.writeStream.foreachBatch(lambda df, epoch: table.add(cited(df))), f"{out}/checkpoint")
+    return table.read().select("question_id", "sources")

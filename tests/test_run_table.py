@@ -10,6 +10,7 @@ from indicus.operators import embeddings as E
 from indicus.plans import embed
 from indicus.sources.files import RunTable
 from indicus.streaming.embed import stream_embed_chunks
+from indicus.streaming.replies import stream_reply_citations
 from indicus.streaming.settle import stream_settle_observations
 
 
@@ -43,6 +44,16 @@ def test_streamed_observations_are_not_rewritten_by_every_batch(spark, tmp_path)
     assert rows_written(spark, tmp_path / "out" / "silver") == 5
 
 
+def test_citations_across_batches(spark, tmp_path):
+    # made-up answer pieces: late, out of order and repeated
+    piece = lambda q, seq, token: (q, seq, token, dt.datetime(2024, 1, 1))
+    in_files(spark, tmp_path, "reply_tokens", [[piece(1, 2, "B] [IND:A]"), piece(2, 1, "none")], [piece(1, 1, "[IND:")], [piece(1, 1, "[IND:")]])
+    for _ in range(2):
+        cited = stream_reply_citations(spark, str(tmp_path), str(tmp_path / "out"))
+        assert {r.question_id: r.sources for r in cited.collect()} == {1: ["B", "A"], 2: []}
+    assert rows_written(spark, tmp_path / "out" / "citations") == 4
+
+
 def test_later_merges_take_streamed_vectors_into_the_store(spark, tmp_path):
     chunk = lambda i, text: (f"d_{i}", "d", i, 3, text, len(text), "s")
     vector = (1, "report_chunk", "d_0", [1.0] * 8, None, dt.datetime(2024, 1, 1))
