@@ -1,14 +1,13 @@
 """Document bodies to overlapping chunks.
 
 Chunk boundaries are sequential within a document (each start depends on the previous
-cut), so the chunker runs per document in a vectorised pandas UDF and documents are
-processed in parallel across tasks. Everything around it (choosing the body, numbering,
+cut), so the chunker is a Python function of one document and documents are processed in
+parallel across tasks. It takes few documents at a time, since bodies can be long. Everything around it (choosing the body, numbering,
 ids, counts) is built-in expressions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -49,14 +48,10 @@ def split_text(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OV
 
 
 def chunk_udf(size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP):
-    """A pandas UDF mapping a text column to its chunk array."""
+    """A UDF mapping a text column to its chunk array. An Arrow batch would hold thousands of whole bodies
+    and their chunks in memory; without Arrow, Spark passes about a hundred at a time."""
     split_text("", size, overlap)
-
-    @F.pandas_udf(ArrayType(StringType()))
-    def chunks(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: split_text(t, size, overlap))
-
-    return chunks
+    return F.udf(lambda text: split_text(text, size, overlap), ArrayType(StringType()), useArrow=False)
 
 
 def latest_texts(doc_texts: DataFrame) -> DataFrame:
