@@ -26,6 +26,7 @@ from indicus.schemas import VECTOR
 
 EMBED_BATCH = 5
 EMBED_ATTEMPTS = 5
+EMBEDDED_ROWS = 250  # that a task holds before it passes them on
 ITEM_KEY = ("ref_type", "ref_id")
 
 
@@ -89,8 +90,11 @@ def embed_items(items: DataFrame, embedder, batch_size: int = EMBED_BATCH, attem
                     continue
                 for (_, r), v in zip(part.iterrows(), vecs):
                     rows.append((r["ref_type"], r["ref_id"], r["text"], np.asarray(v, dtype=np.float32), meta))
+                if len(rows) >= EMBEDDED_ROWS:
+                    yield pd.DataFrame(rows, columns=EMBEDDED_SCHEMA.names)
+                    rows = []
             if rows:
-                yield pd.DataFrame(rows, columns=["ref_type", "ref_id", "text", "embedding", "metadata"])
+                yield pd.DataFrame(rows, columns=EMBEDDED_SCHEMA.names)
 
     return items.select("ref_type", "ref_id", "text").mapInPandas(run, EMBEDDED_SCHEMA)
 
