@@ -116,8 +116,9 @@ def test_replayed_batch_keeps_its_rows_and_calls_no_model(spark, tmp_path, sf000
 
     table = vector_store(spark, sf0001, str(tmp_path / "store"))
     batch, model = Tables(spark, sf0001).doc_chunks, CountingEmbedder(tmp_path / "log")
-    rows = lambda: sorted(r.ref_id for r in spark.read.parquet(str(tmp_path / "embedded")).collect())
-    embed_batch(str(tmp_path), table, batch, 0, model)
+    held = table.read().where("ref_type = 'report_chunk'").selectExpr("ref_id AS chunk_id")
+    rows = lambda: sorted(r.chunk_id for r in table.streamed.stored().collect())
+    embed_batch(table, held, 0, batch, model)
     stored, calls = rows(), (tmp_path / "log").read_text()
-    embed_batch(str(tmp_path), table, batch, 0, model)
+    embed_batch(table, held, 0, batch, model)
     assert stored and rows() == stored and (tmp_path / "log").read_text() == calls
